@@ -27,10 +27,10 @@ def running_sums(col: str | Column) -> Column:
     """
     s = _c(col)
     tokens = F.regexp_extract_all(s, F.lit(r"([_-~]*[?-^])"), 1)
+    # Groups are little-endian 5-bit digits: fold them from the last character (Horner).
     groups = F.transform(tokens, lambda t: F.aggregate(
-        F.sequence(F.lit(0), F.length(t) - 1), F.lit(0).cast("bigint"),
-        lambda acc, i: acc.bitwiseOR(F.shiftleft(
-            ((F.ascii(F.substring(t, i + 1, 1)) - 63).bitwiseAND(31)).cast("bigint"), i * 5))))
+        F.reverse(F.split(t, "", -1)), F.lit(0).cast("bigint"),
+        lambda acc, ch: acc * 32 + (F.ascii(ch) - 63).bitwiseAND(31).cast("bigint")))
     deltas = F.transform(groups, lambda v: F.when(v.bitwiseAND(1) == 1, -F.shiftright(v, 1) - 1)
                          .otherwise(F.shiftright(v, 1)))
     sums = F.aggregate(
