@@ -23,8 +23,8 @@ from gridlabels.functions.timeparse import parse_utc
 RECORD_COLUMNS = ["pass_id", "utility_id", "observed_at", "customers_out", "latitude",
                   "longitude", "area_name", "source_platform", "raw_id"]
 
-DEFAULT_CELL_WIDTH = 0.5
-DEFAULT_BAND_HEIGHT = 0.1
+DEFAULT_CELL_WIDTH = 1.0
+DEFAULT_BAND_HEIGHT = 0.25
 # Largest cell table (estimated bytes) that is broadcast to every executor.
 DEFAULT_BROADCAST_LIMIT = 512 * 1024 * 1024
 _BYTES_PER_EDGE = 48
@@ -96,7 +96,9 @@ def with_point_matches(records: DataFrame, counties: DataFrame,
     county.  One output row per input row.
     """
     W, H = float(cell_width), float(band_height)
-    cells = county_cells(counties, W, H)
+    # Built once per call: kept in memory for the size check and the join (it
+    # is rebuilt from the county table if an executor holding it is lost).
+    cells = county_cells(counties, W, H).persist()
     if cell_table_bytes(cells) <= broadcast_limit:
         cells = F.broadcast(cells)
     located = is_located()
