@@ -37,7 +37,8 @@ def assemble(payloads: DataFrame, registry: DataFrame, county_index: DataFrame,
     (the nine record columns) so a new vendor plugs in without changes here.
     """
     feeds = feeds or {}
-    routed = route_feeds(payloads, registry, extra_platforms=tuple(feeds))
+    # Every platform branch reads the routed responses; keep them once.
+    routed = route_feeds(payloads, registry, extra_platforms=tuple(feeds)).persist()
 
     walk = tiles.tile_walk(routed)
     kept = tiles.kept_tile_items(routed, walk)

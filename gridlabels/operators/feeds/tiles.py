@@ -103,10 +103,12 @@ def tile_walk(routed: DataFrame) -> DataFrame:
     prefixes = candidates.select(*UNIT, "quadkey", F.explode(
         F.when(n >= 1, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))).alias("k"))
     prefixes = prefixes.withColumn("prefix", F.expr("substring(quadkey, 1, k)"))
-    exp_keys = expanding.select(*UNIT, F.col("quadkey").alias("prefix"), F.lit(1).alias("_exp"))
-    seed_keys = seeds.select(*UNIT, F.col("quadkey").alias("prefix"), F.lit(1).alias("_seed"))
-    flagged = (prefixes.join(exp_keys, UNIT + ["prefix"], "left")
-               .join(seed_keys, UNIT + ["prefix"], "left"))
+    flags = (expanding.select(*UNIT, F.col("quadkey").alias("prefix"), F.lit(1).alias("_exp"),
+                              F.lit(None).cast("int").alias("_seed"))
+             .unionByName(seeds.select(*UNIT, F.col("quadkey").alias("prefix"),
+                                       F.lit(None).cast("int").alias("_exp"), F.lit(1).alias("_seed")))
+             .groupBy(*UNIT, "prefix").agg(F.max("_exp").alias("_exp"), F.max("_seed").alias("_seed")))
+    flagged = prefixes.join(flags, UNIT + ["prefix"], "left")
     per = flagged.groupBy(*UNIT, "quadkey").agg(
         F.max(F.when((F.col("k") < F.length("quadkey")) & F.col("_exp").isNull(), F.col("k")))
         .alias("blocked"),
@@ -116,13 +118,13 @@ def tile_walk(routed: DataFrame) -> DataFrame:
                          & (F.col("seed_len") > F.coalesce(F.col("blocked"), F.lit(0))))
                .select(*UNIT, "quadkey", (F.length("quadkey") - F.col("seed_len")).alias("depth"))
                .unionByName(seed_only.withColumn("depth", F.lit(0))))
-    landed_keys = landed.select(*UNIT, "quadkey", F.lit(True).alias("landed"))
-    exp_flag = expanding.withColumn("expands", F.lit(True))
-    return (visited.join(landed_keys, UNIT + ["quadkey"], "left")
-            .join(exp_flag, UNIT + ["quadkey"], "left")
-            .select(*UNIT, "quadkey", F.coalesce("landed", F.lit(False)).alias("landed"),
-                    F.coalesce("expands", F.lit(False)).alias("expands"),
-                    F.col("depth").cast("int")))
+    status = (landed.select(*UNIT, "quadkey", F.lit(1).alias("_landed"), F.lit(None).cast("int").alias("_x"))
+              .unionByName(expanding.select(*UNIT, "quadkey", F.lit(None).cast("int").alias("_landed"),
+                                            F.lit(1).alias("_x")))
+              .groupBy(*UNIT, "quadkey").agg(F.max("_landed").alias("_landed"), F.max("_x").alias("_x")))
+    return (visited.join(status, UNIT + ["quadkey"], "left")
+            .select(*UNIT, "quadkey", F.col("_landed").isNotNull().alias("landed"),
+                    F.col("_x").isNotNull().alias("expands"), F.col("depth").cast("int")))
 
 
 def tile_frontier(walk: DataFrame) -> DataFrame:

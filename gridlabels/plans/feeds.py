@@ -119,11 +119,17 @@ def payload_status_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(ok).alias("n_ok"),
         F.count_if(~F.coalesce(ok, F.lit(False))).alias("n_error"),
-        F.count_if(ok & J.parse("body").isNull()).alias("n_unreadable"),
+        F.count_if(ok & ~json_text_valid(F.col("body"))).alias("n_unreadable"),
         F.count_distinct("quadkey").alias("n_distinct_tiles"),
         F.max("page_offset").cast("int").alias("max_offset"))
 
 
+def json_text_valid(body):
+    """Body is a JSON value of any type (duplicate keys allowed, as most parsers do)."""
+    return F.coalesce(J.parse(body).isNotNull() | F.get_json_object(body, "$").isNotNull()
+                      | (F.trim(body) == "null"), F.lit(False))
+
+
 def assembled(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return A.assemble(payloads_of(spark, root), registry_of(spark, root),
                       county_index_of(spark, root))
@@ -154,7 +160,10 @@ def ingest_landed_passes(spark: SparkSession, root: str, out: str | None = None)
 
 def store_pass(records: DataFrame, log: DataFrame, out: str) -> None:
     """Write records and passes to the snapshot store and the log by pass (idempotent)."""
+    records, log = records.persist(), log.persist()
     passes = log.groupBy("pass_id").agg(F.max("pass_ts").alias("pass_ts"))
     snapshots.write_snapshot(records, passes, f"{out}/snapshots")
     (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pass_id").parquet(f"{out}/log"))
+    records.unpersist()
+    log.unpersist()

@@ -46,8 +46,10 @@ def run_landed_passes(spark: SparkSession, source: str, registry: DataFrame,
     landed = reader.parquet(source).withColumn("source_order", file_order())
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         records, log = A.assemble(batch, registry, county_index)
         store_pass(records, log, out)
+        batch.unpersist()
 
     query = (landed.writeStream.foreachBatch(ingest)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -5,6 +5,7 @@ the shapes the vendors' feeds take.
 """
 
 import json
+import tempfile
 from datetime import datetime
 
 from pyspark.sql import Row
@@ -24,6 +25,13 @@ TILE = {"file_data": [
     {"id": "o1", "desc": {"title": "North", "cust_a": {"val": "42"}}, "geom": {"p": ["_p~iF~ps|U"]}}]}
 
 
+def stored(spark, df):
+    """Write a small input to Parquet and read it back, as the jobs read tables."""
+    path = tempfile.mkdtemp(prefix="gridlabels-feeds-") + "/t"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def registry(spark, entries):
     schema = spark.read.parquet(f"{data_root('sf0.001')}/utility_registry.parquet").schema
     cfg_fields = [f.name for f in schema["config"].dataType.fields]
@@ -31,14 +39,14 @@ def registry(spark, entries):
     for i, (uid, platform, cfg) in enumerate(entries):
         config = Row(**{k: cfg.get(k) for k in cfg_fields})
         out.append((uid, uid.title(), platform, ["FL"], 1000, True, i, None, None, config))
-    df = spark.createDataFrame(out, schema)
-    return df.withColumn("source_order", F.monotonically_increasing_id())
+    df = spark.createDataFrame(out, schema).withColumn("source_order", F.monotonically_increasing_id())
+    return stored(spark, df)
 
 
 def payloads(spark, rows):
     data = [(p, u, T0, k, q, o, s, b if isinstance(b, str) or b is None else json.dumps(b), i)
             for i, (p, u, k, q, o, s, b) in enumerate(rows)]
-    return spark.createDataFrame(data, PAYLOAD_DDL)
+    return stored(spark, spark.createDataFrame(data, PAYLOAD_DDL))
 
 
 def kubra_registry(spark, max_zoom=14):
