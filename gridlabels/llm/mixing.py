@@ -62,7 +62,7 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[Path, float],
 
     The budget is ``kept_share`` of all tokens, counted as words between white space.
     Returns one row per input row: the id, the ``levels``, ``n_tokens`` and ``copies`` (0 to
-    ``epochs``).  A prefix ends before the first document that would exceed its budget.
+    ``epochs``).  A prefix ends between the two documents where it is nearest to its budget.
 
     Missing levels count as an empty name.  Null and empty texts hold no tokens; they come with
     the part of the order they fall in.  Equal rows are ordered next to each other.
@@ -86,7 +86,7 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[Path, float],
     # one row per leaf and part, so at most MAX_LEAVES * _PARTS narrow rows
     starts = sums.select(*leaf, "part", before.alias("before")).join(F.broadcast(plan), leaf)
     running = F.sum("n_tokens").over(Window.partitionBy(*leaf, "part").orderBy("draw", "id").rowsBetween(Window.unboundedPreceding, 0))
-    taken = F.col("whole") + F.when(F.col("before") + F.col("running") <= F.col("rest"), 1).otherwise(0)
+    taken = F.col("whole") + F.when(F.col("before") + F.col("running") - F.col("n_tokens") / 2 <= F.col("rest"), 1).otherwise(0)
     return (rows.withColumn("part", _part(F.col("draw"))).withColumn("running", running).join(starts, [*leaf, "part"])
             .select(F.col("id").alias(id_col), *[F.col(f"level{i}").alias(c) for i, c in enumerate(levels)], "n_tokens",
                     F.least(taken, F.lit(epochs)).cast("int").alias("copies")))
