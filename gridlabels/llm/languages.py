@@ -25,6 +25,8 @@ FEATURES = 4096
 UNDETERMINED = "und"
 _NGRAMS = (1, 2, 3)
 _FACTORS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
+# Everything in ASCII but small letters reads as a space, since marks and digits name no language.
+_LETTERS = np.array([b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256)], np.uint8)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -47,9 +49,11 @@ def _frequencies(texts: pa.Array) -> np.ndarray:
     raw = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
     # long texts are counted in pieces that overlap by one n-gram
     for i in range(len(texts)):
-        for low in range(bounds[i], bounds[i + 1], SLICE_BYTES):
-            part = raw[low:min(low + SLICE_BYTES + _NGRAMS[-1] - 1, bounds[i + 1])].astype(np.uint32)
-            fresh = min(SLICE_BYTES, bounds[i + 1] - low)
+        letters = _LETTERS[raw[bounds[i]:bounds[i + 1]]]
+        letters = letters[np.concatenate([[True], (letters[1:] != 0x20) | (letters[:-1] != 0x20)])[:len(letters)]]
+        for low in range(0, len(letters), SLICE_BYTES):
+            part = letters[low:low + SLICE_BYTES + _NGRAMS[-1] - 1].astype(np.uint32)
+            fresh = min(SLICE_BYTES, len(letters) - low)
             code = np.zeros(len(part), np.uint32)
             for n in _NGRAMS:
                 code = (code[:len(part) - n + 1] << np.uint32(8)) | part[n - 1:]
