@@ -52,14 +52,15 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10,
     for n in lengths:
         hits = hits.unionByName(_whole_item_hits(texts, parts.where(F.size("item_words") == n), n))
 
-    back = F.sequence(F.lit(0), "reach")
-    starts = F.transform(F.filter(back, _same_window), lambda s: F.col("place") - s)
-    found = (hits.distinct().join(parts, "item").join(texts.select("key", "text").dropDuplicates(["key"]), "key")
-             .withColumn("words", _words("text")).select("key", "item_id", "n", starts.alias("starts"))
-             .where("size(starts) > 0")
-             .select("key", "item_id", F.explode(F.flatten(F.transform("starts", lambda p: F.sequence(p, p + F.col("n") - 1)))).alias("word"))
-             .groupBy("key").agg(F.array_sort(F.collect_set("word")).alias("hit_words"),
-                                 F.array_sort(F.collect_set("item_id")).alias("items")))
+    # a document's words are split once, however many meetings it has
+    meetings = hits.groupBy("key").agg(F.collect_set(F.struct("item", "place", "item_place", "n", "reach")).alias("meetings"))
+    met = (meetings.join(texts.select("key", "text").dropDuplicates(["key"]), "key")
+           .select("key", _words("text").alias("words"), "meetings").select("key", "words", F.explode("meetings").alias("met"))
+           .select("key", "words", "met.*").join(parts, "item"))
+    starts = F.transform(F.filter(F.sequence(F.lit(0), "reach"), _same_window), lambda s: F.col("place") - s)
+    covered = F.flatten(F.transform(starts, lambda p: F.sequence(p, p + F.col("n") - 1)))
+    found = (met.select("key", "item_id", F.explode(covered).alias("word")).groupBy("key")
+             .agg(F.array_sort(F.collect_set("word")).alias("hit_words"), F.array_sort(F.collect_set("item_id")).alias("items")))
     counted = texts.select("key", "id", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"))
     return (counted.join(found, "key", "left")
             .select(F.col("id").alias(id_col), "n_words",
