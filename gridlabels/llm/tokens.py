@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
+import string
+import struct
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -29,8 +32,12 @@ END_ID = 2
 DICTIONARY_BYTES = 64 * 1024
 # Training looks at this much of an id array at most.
 _SAMPLE_BYTES = 32 * 1024
-# Words whose ids a worker process remembers.
-_KNOWN_WORDS = 600_000
+# Words, and pieces of words, whose ids a worker process remembers.
+_KNOWN_WORDS = 300_000
+# Byte-level models write bytes as visible characters: those that are visible as
+# themselves, the others from U+0100 on, in order.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_CHARACTERS = {b: chr(b) for b in _VISIBLE} | {b: chr(0x100 + i) for i, b in enumerate(sorted({*range(256)} - _VISIBLE))}
 _ROWS_OUT = 500
 
 Batches = Iterator[pa.RecordBatch]
@@ -42,10 +49,11 @@ def _filesystem(folder: str) -> tuple[pa.fs.FileSystem, str]:
 
 
 class _Encoder:
-    """Encodes texts, running the tokenizer once for each distinct word.
+    """Encodes texts, running the byte-pair merges once for each distinct word.
 
-    Byte-level BPE never merges over a single space or line end between two words, so
-    texts with no other white space are put together from the ids of their words.
+    Byte-level BPE splits a text into pieces before it merges: letters with the space before
+    them, and marks.  In a text whose only white space is single spaces and line ends, those
+    pieces follow from its words.  All other texts and words take the tokenizer's own way.
     """
 
     current: tuple[str, _Encoder] | None = None
@@ -53,49 +61,74 @@ class _Encoder:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         pre = json.loads(definition).get("pre_tokenizer") or {}
         self.by_word = (pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not pre.get("add_prefix_space")
                         and not json.loads(definition).get("normalizer"))
         self.known: dict[str, bytes] = {}
-        self.odd_space = re.compile(r"\s\s|[^\S \n]|\A\s|\s\Z|\0")
+        self.pieces: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, definition: str) -> _Encoder:
         """The encoder of this process; workers that are used again keep it."""
         if cls.current is None or cls.current[0] != definition:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
             cls.current = definition, cls(definition)
         return cls.current[1]
 
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.type.itemsize == 2 else 'I'}", *ids)
+
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.type).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [self._packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of one piece, whose bytes are written as the model's characters."""
+        ids = self.pieces.get(piece)
+        if ids is None:
+            ids = self._packed([t.id for t in self.model.tokenize(piece)])
+            if len(self.pieces) < _KNOWN_WORDS:
+                self.pieces[piece] = ids
+        return ids
+
+    def _word(self, word: str) -> bytes | None:
+        """Ids of letters followed by ASCII marks; None for any other word."""
+        start, text = (word[0], word[1:]) if word[0] in "\0\n" else (" ", word)
+        letters = text.rstrip(string.punctuation)
+        if letters and not (letters.isalpha() and max(letters) < "\u0250"):
+            return None
+        marks = text[len(letters):]
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        ids = self._piece(_BYTE_CHARACTERS[0x0A]) if start == "\n" else b""
+        space = _BYTE_CHARACTERS[0x20] if start == " " else ""
+        if not letters:
+            return ids + self._piece(space + marks)
+        return ids + self._piece(space + letters) + (self._piece(marks) if marks else b"")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers of ``type``."""
-        plain = [self.by_word and bool(t) and not self.odd_space.search(t) for t in texts]
+        plain = [self.by_word and bool(t) and "\0" not in t and t.split() == t.replace("\n", " ").split(" ") for t in texts]
         whole = iter(self._encode([t for t, p in zip(texts, plain, strict=True) if not p]))
-        # a word stands for itself with a space before it, or with the line end or "\0" (text start) it begins with
+        # a word has a space before it, unless it begins with the line end or "\0" (text start) before it
         split = [("\0" + t.replace("\n", " \n")).split(" ") if p else None for t, p in zip(texts, plain, strict=True)]
         known = self.known
-        new = list({w for words in split if words for w in words if w not in known})
-        ids = dict(zip(new, self._encode([w[1:] if w[0] == "\0" else w if w[0] == "\n" else " " + w for w in new]), strict=True))
-        if len(known) + len(ids) <= _KNOWN_WORDS:
-            known.update(ids)
-            ids = known
-        else:
-            ids = _Either(known, ids)
-        return [b"".join([ids[w] for w in words]) if words else next(whole) for words in split]
-
-
-class _Either(dict):
-    """A dictionary that falls back to another one."""
-
-    def __init__(self, first: dict, second: dict) -> None:
-        super().__init__(second)
-        self.first = first
-
-    def __missing__(self, key: str) -> bytes:
-        return self.first[key]
+        new = set().union(*filter(None, split)).difference(known)
+        room = len(known) + len(new) <= _KNOWN_WORDS
+        other = []
+        for word in new:
+            ids = self._word(word)
+            if ids is None:
+                other.append(word)
+            else:
+                known[word] = ids
+        known.update(zip(other, self._encode([w[1:] if w[0] == "\0" else w if w[0] == "\n" else " " + w for w in other]), strict=True))
+        out = [b"".join(map(known.__getitem__, words)) if words else next(whole) for words in split]
+        if not room:
+            for word in new:
+                del known[word]
+        return out
 
 
 class TokenShards(NamedTuple):
