@@ -94,7 +94,8 @@ def _anchors(size: int, period: int) -> Callable[[Batches], Batches]:
                 at, h = window_hashes(words, size)
                 pos = at - words.first()[words.text[at]]
                 kept = covered[pos % period]
-                at, h, pos = at[kept], h[kept].view(np.int64), pos[kept].astype(np.int32)
+                # 48 bits compress better; a chance repeat only costs an exact comparison
+                at, h, pos = at[kept], (h[kept] >> np.uint64(16)).view(np.int64), pos[kept].astype(np.int32)
                 doc = keys[low:high][words.text[at]]
                 order = np.argsort(h, kind="stable")
                 same = h[order][1:] == h[order][:-1]

@@ -30,6 +30,7 @@ from tokenizers import Tokenizer
 
 END_ID = 2
 DICTIONARY_BYTES = 64 * 1024
+_LEVEL = 3
 # Training looks at this much of an id array at most.
 _SAMPLE_BYTES = 32 * 1024
 # Words, and pieces of words, whose ids a worker process remembers.
@@ -196,13 +197,17 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
 
 
 def _compression(dictionary: bytes) -> dict:
-    return {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
+    if not dictionary:
+        return {}
+    shared = zstandard.ZstdCompressionDict(dictionary)
+    shared.precompute_compress(level=_LEVEL)  # else every frame digests the dictionary anew
+    return {"dict_data": shared}
 
 
 def _shard_writer(folder: str, shared: object, digest: str, end_id: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         definition, dictionary = shared.value
-        encoder, packer = _Encoder.of(definition), zstandard.ZstdCompressor(level=3, **_compression(dictionary))
+        encoder, packer = _Encoder.of(definition), zstandard.ZstdCompressor(level=_LEVEL, **_compression(dictionary))
         end = np.array([end_id], encoder.type).tobytes()
         store, path = _filesystem(folder)
         task = TaskContext.get()

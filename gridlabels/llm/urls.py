@@ -81,14 +81,14 @@ def _template_shares(placed: DataFrame, confidence: float, prior_pages: float) -
     """Smoothed share of blocked examples for each template of each host."""
     own = placed.groupBy("host", "template").agg(F.count("ruled").alias("n"), F.count_if(F.col("ruled") == BLOCK).alias("blocked"))
     everywhere = own.groupBy("template").agg(F.sum("n").alias("all_n"), F.sum("blocked").alias("all_blocked"))
-    overall = own.agg((F.sum("blocked") / F.nullif(F.sum("n"), F.lit(0))).alias("overall"))
+    overall = own.agg(F.try_divide(F.sum("blocked"), F.sum("n")).alias("overall"))
     base = F.coalesce(F.lit(overall.first().overall), F.lit(0.0))
 
     merged = (F.col("all_blocked") + prior_pages * base) / (F.col("all_n") + prior_pages)
     rest_n, rest_blocked = F.col("all_n") - F.col("n"), F.col("all_blocked") - F.col("blocked")
-    pooled = F.col("all_blocked") / F.col("all_n")
-    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / rest_n))
-    gap = F.abs(F.col("blocked") / F.col("n") - rest_blocked / rest_n)
+    pooled = F.try_divide("all_blocked", "all_n")
+    error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), "n") + F.try_divide(F.lit(1), rest_n)))
+    gap = F.abs(F.try_divide("blocked", "n") - F.try_divide(rest_blocked, rest_n))
     differs = (F.col("n") > 0) & (rest_n > 0) & (gap > confidence * error)
     alone = (F.col("blocked") + prior_pages * merged) / (F.col("n") + prior_pages)
     return own.join(everywhere, "template").select("host", "template", F.when(differs, alone).otherwise(merged).alias("blocked_share"))
