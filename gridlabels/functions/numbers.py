@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Wide enough to hold every 64-bit integer part plus a fraction.
-_DECIMAL = "decimal(38,9)"
+_DECIMAL = "decimal(38,18)"
+# Digits of a fraction beyond this scale would round; they are cut instead.
+_LONG_FRACTION = r"(\.\d{18})\d+"
 
 
 def _c(col: str | Column) -> Column:
@@ -19,7 +21,7 @@ def count_from_text(col: str | Column) -> Column:
     Values outside the 64-bit range, infinities, 'NaN' and text that is not a
     plain decimal number (commas, '1d', '0x10', '1_000') give null.
     """
-    return _c(col).try_cast(_DECIMAL).try_cast("bigint")
+    return F.regexp_replace(_c(col), _LONG_FRACTION, "$1").try_cast(_DECIMAL).try_cast("bigint")
 
 
 def count_from_variant(col: str | Column) -> Column:
@@ -31,7 +33,7 @@ def count_from_variant(col: str | Column) -> Column:
     kind = F.schema_of_variant(v)
     return (F.when(kind.isin("BOOLEAN", "VOID") | kind.startswith("OBJECT")
                    | kind.startswith("ARRAY"), F.lit(None).cast("bigint"))
-            .otherwise(F.try_variant_get(v, "$", _DECIMAL).try_cast("bigint")))
+            .otherwise(count_from_text(F.try_variant_get(v, "$", "string"))))
 
 
 def is_infinite_variant(col: str | Column) -> Column:

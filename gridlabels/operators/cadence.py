@@ -124,8 +124,8 @@ def utility_failure_gaps(log: DataFrame, interval: float = DEFAULT_INTERVAL,
 
 def failure_reason_counts(log: DataFrame) -> DataFrame:
     """Failed and skipped collections per utility, status and reason kind."""
-    kind = F.when(F.col("reason").isNotNull(),
-                  F.trim(F.substring_index(F.col("reason"), ":", 1)))
+    before_colon = F.regexp_replace(F.substring_index("reason", ":", 1), r"(?U)^\s+|\s+\z", "")
+    kind = F.when(F.contains("reason", F.lit(":")), before_colon).otherwise(F.col("reason"))
     return (log.where(F.col("status").isin("fail", "skip"))
             .withColumn("reason_kind", kind)
             .groupBy("utility_id", "status", "reason_kind")

@@ -54,6 +54,12 @@ def landed_tiles(payloads: DataFrame) -> DataFrame:
                                    "source_order"), UNIT + ["quadkey"])
 
 
+def all_tiles(payloads: DataFrame) -> DataFrame:
+    """Every tile response, exact copies once; those without a quadkey are included."""
+    return (payloads.where(F.col("kind") == "tile")
+            .select(*UNIT, "quadkey", "http_status", "body", "observed_at").distinct())
+
+
 def explode_items(tiles: DataFrame) -> DataFrame:
     """One row per item of every readable tile: pos, item variant, desc, is_cluster."""
     readable = (tiles.where(F.col("http_status") == 200)
@@ -65,7 +71,7 @@ def explode_items(tiles: DataFrame) -> DataFrame:
 
 
 def explode_tile_items(payloads: DataFrame) -> DataFrame:
-    items = explode_items(landed_tiles(payloads))
+    items = explode_items(all_tiles(payloads))
     return items.select(*UNIT, "quadkey", F.col("pos").cast("int"),
                         F.to_json("element").alias("item"), "is_cluster")
 

@@ -61,7 +61,7 @@ def tile_frontier(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_geometries(spark: SparkSession, root: str) -> DataFrame:
     """Vertices of every encoded-polyline item geometry."""
-    items = tiles.explode_items(tiles.landed_tiles(payloads_of(spark, root)))
+    items = tiles.explode_items(tiles.all_tiles(payloads_of(spark, root)))
     return tiles.decode_geometries(items)
 
 

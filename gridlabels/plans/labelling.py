@@ -27,9 +27,7 @@ def placed_records(spark: SparkSession, root: str, start=None, end=None) -> Data
     """Records placed in counties, optionally limited to an observation window."""
     records = records_of(spark, root)
     if start is not None or end is not None:
-        ts = snapshots.filter_window(records.withColumn("_text", F.col("observed_at")),
-                                     start, end)
-        records = ts.withColumn("observed_at", F.col("_text")).drop("_text")
+        records = records.where(snapshots.observed_within("observed_at", start, end))
     return P.place_records(records, counties_of(spark, root))
 
 

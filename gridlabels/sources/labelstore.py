@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gridlabels.operators.labels import LABEL_COLUMNS
 
+LABEL_SCHEMA = "fips string, time_block timestamp, customers_out bigint, outage_flag int, block_date date"
+
 
 def write_labels(labels: DataFrame, path: str) -> None:
     """Replace the whole stored label table."""
@@ -22,4 +24,5 @@ def replace_label_dates(labels: DataFrame, path: str) -> None:
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LABEL_COLUMNS)
+    """The stored labels; a table without labels is empty."""
+    return spark.read.schema(LABEL_SCHEMA).parquet(path).select(*LABEL_COLUMNS)

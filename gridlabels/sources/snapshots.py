@@ -8,7 +8,7 @@ cadence audits must count passes that found no outages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,7 @@ RECORD_SCHEMA = T.StructType([
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 
 # Name of a snapshot file: 'snapshot_' + UTC stamp yyyyMMdd'T'HHmmss'Z' + '.parquet'.
-SNAPSHOT_NAME = r"^snapshot_([0-9]{8}T[0-9]{6}Z)\.parquet$"
+SNAPSHOT_NAME = r"^snapshot_([0-9]{8}T[0-9]{6}Z)\.parquet\z"
 STAMP_FORMAT = "yyyyMMdd'T'HHmmssX"
 
 
@@ -60,13 +60,18 @@ def filter_window(records: DataFrame, start=None, end=None) -> DataFrame:
     typed = records
     if dict(records.dtypes).get("observed_at") == "string":
         typed = read_snapshots_unchecked(records)
-    cond = F.lit(True)
+    return typed.where(observed_within("observed_at", start, end))
+
+
+def observed_within(observed_at: str | Column, start=None, end=None) -> Column:
+    """Whether a time, as text or timestamp, lies in [start, end]; see ``filter_window``."""
+    time, cond = parse_utc(observed_at), F.lit(True)
     lo, hi = bound_literal(start), bound_literal(end)
     if lo is not None:
-        cond = cond & (F.col("observed_at") >= lo)
+        cond = cond & (time >= lo)
     if hi is not None:
-        cond = cond & (F.col("observed_at") <= hi)
-    return typed.where(F.coalesce(cond, F.lit(False)))
+        cond = cond & (time <= hi)
+    return F.coalesce(cond, F.lit(False))
 
 
 def read_snapshots_unchecked(records: DataFrame) -> DataFrame:
@@ -113,6 +118,8 @@ def write_snapshot(records: DataFrame, passes: DataFrame, path: str) -> None:
 
 def read_snapshot_store(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """(records, passes) of a snapshot store written by ``write_snapshot``."""
-    recs = spark.read.parquet(f"{path}/records").drop("obs_date")
+    stored = spark.read.schema(RECORD_SCHEMA).parquet(f"{path}/records").select(*RECORD_COLUMNS)
     passes = spark.read.parquet(f"{path}/passes").drop("obs_date")
-    return recs, passes
+    # a pass that was written again without records still has its old files
+    emptied = passes.where("n_rows = 0").select("pass_id")
+    return stored.join(emptied, "pass_id", "left_anti"), passes

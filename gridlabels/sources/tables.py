@@ -18,6 +18,16 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern under which a file stream finds table ``name``.
+
+    A table is one file in ``root`` or a folder of part files.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (table_path(root, name), "*.parquet") if status.isDirectory() else (root.rstrip("/"), f"{name}.parquet")
+
+
 def load_in_file_order(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table and add ``source_order``, the row's position in file order.
 

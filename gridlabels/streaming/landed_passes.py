@@ -1,16 +1,16 @@
 """Continuous ingest of landed passes.
 
-Landed responses arrive as files, one per pass (written whole and renamed into
-place, because the tile walk, the page chain and failure isolation all need a
-complete unit).  Each micro-batch runs the batch assembler on the passes it
-received and stores them with dynamic partition overwrite by pass, so a batch
-replayed after a crash rewrites the same passes instead of adding to them.  A
-pass whose responses are broken fails unit by unit in the log; later passes
-are unaffected.
+The responses of a pass may arrive in several files and micro-batches.  Each batch
+first keeps its responses under its own number, then assembles every pass it touched
+from all responses kept so far, and replaces that pass in the store.  A batch that is
+replayed after a crash replaces what it kept, so nothing is lost or repeated.  A pass
+that cannot be assembled at all is logged as failed, and the others go on.
 """
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +20,8 @@ from gridlabels.operators.feeds.countyfeed import build_county_index
 from gridlabels.plans.feeds import store_pass
 from gridlabels.session import run_folder, use_utc
 from gridlabels.sources.counties import read_counties
-from gridlabels.sources.tables import file_order, load, load_in_file_order, table_path
+from gridlabels.sources.snapshots import RECORD_SCHEMA, STAMP_FORMAT
+from gridlabels.sources.tables import file_order, load, load_in_file_order, stream_source
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("pass_id", T.StringType()),
@@ -46,23 +47,46 @@ def run_landed_passes(spark: SparkSession, source: str, registry: DataFrame,
     landed = reader.parquet(source).withColumn("source_order", file_order())
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        records, log = A.assemble(batch, registry, county_index)
-        store_pass(records, log, out)
-        batch.unpersist()
+        kept = f"{out}/responses"
+        batch.write.mode("overwrite").parquet(f"{kept}/batch_id={batch_id}")
+        touched = spark.read.schema(batch.schema).parquet(f"{kept}/batch_id={batch_id}").select("pass_id").distinct()
+        so_far = (spark.read.schema(batch.schema).parquet(kept).select(*batch.columns)
+                  .join(touched, "pass_id", "left_semi"))
+        try:
+            store_assembled(so_far, registry, county_index, out)
+        except (PySparkException, Py4JJavaError):
+            # one pass at a time, so that only the broken ones fail
+            for row in touched.collect():
+                store_or_log_failure(so_far.where(F.col("pass_id") == row.pass_id), registry, county_index, out)
 
     query = (landed.writeStream.foreachBatch(ingest)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def store_assembled(payloads: DataFrame, registry: DataFrame, county_index: DataFrame, out: str) -> None:
+    records, log = A.assemble(payloads, registry, county_index)
+    store_pass(records, log, out)
+
+
+def store_or_log_failure(payloads: DataFrame, registry: DataFrame, county_index: DataFrame, out: str) -> None:
+    """Store one pass, or log each of its units as failed with the kind of error."""
+    try:
+        store_assembled(payloads, registry, county_index, out)
+    except (PySparkException, Py4JJavaError) as error:
+        log = payloads.select("pass_id", "utility_id").distinct().select(
+            "pass_id", F.try_to_timestamp("pass_id", F.lit(STAMP_FORMAT)).alias("pass_ts"), "utility_id",
+            F.lit("fail").alias("status"), F.lit(0).cast("bigint").alias("n_records"), F.lit(type(error).__name__).alias("reason"))
+        store_pass(payloads.sparkSession.createDataFrame([], RECORD_SCHEMA), log, out)
+
+
 def stream_landed_passes_from_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the stored landed responses as a stream, run again from the
     checkpoint (nothing is repeated) and return the stored collection log."""
     out = run_folder(spark, "stream_ingest")
     registry = load_in_file_order(spark, root, "utility_registry")
     index = build_county_index(read_counties(load(spark, root, "county_shapes")))
-    glob = table_path("", "map_payloads").lstrip("/")
+    source, glob = stream_source(spark, root, "map_payloads")
     for _ in range(2):
-        run_landed_passes(spark, root.rstrip("/"), registry, index, out, f"{out}/_checkpoint", glob)
+        run_landed_passes(spark, source, registry, index, out, f"{out}/_checkpoint", glob)
     return spark.read.parquet(f"{out}/log").select(*A.LOG_COLUMNS).where(F.col("pass_id").isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlabels.session import run_folder, use_utc
-from gridlabels.sources.tables import table_path
+from gridlabels.sources.tables import stream_source
 
 LOG_SCHEMA = T.StructType([
     T.StructField("pass_id", T.StringType()),
@@ -65,8 +65,7 @@ def stream_pass_health_from_log(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stored collection log into pass health, then restart from the
     checkpoint (which finds nothing new) and return the current health."""
     base = run_folder(spark, "pass_health")
-    source = root.rstrip("/")
-    glob = table_path("", "collect_log").lstrip("/")
+    source, glob = stream_source(spark, root, "collect_log")
     for _ in range(2):
         run_pass_health(spark, source, f"{base}/changes", f"{base}/checkpoint", glob)
     return current_health(spark, f"{base}/changes")
