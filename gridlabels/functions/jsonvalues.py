@@ -3,7 +3,7 @@
 Bodies are parsed once with ``try_parse_json``; unreadable text gives null.
 A JSON null inside a document is a *variant* null, distinct from a missing key
 (SQL null), which is what key-presence tests rely on.  Bodies with duplicate
-keys or bare NaN are treated as unreadable.
+keys need the session setting that ``use_utc`` makes; bare NaN is unreadable.
 """
 
 from __future__ import annotations
@@ -17,7 +17,14 @@ def _c(col: str | Column) -> Column:
 
 
 def parse(col: str | Column) -> Column:
-    return F.try_parse_json(_c(col))
+    """The text as one JSON value; null if it is not valid or goes on after the value.
+
+    The parser stops after the first value, so the text is read as the first of two
+    list elements: anything that follows it breaks the list.
+    """
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _c(col), F.lit(",0]"))), "$", "array<variant>")
+    # a filter over one list, so that the text is parsed once and not for the test as well
+    return F.get(F.get(F.filter(F.array(values), lambda v: F.size(v) == 2), 0), 0)
 
 
 def get(v: str | Column, path: str, type_: str = "variant") -> Column:

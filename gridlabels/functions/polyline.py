@@ -11,37 +11,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Longest value accepted: 12 groups of 5 bits still fit a signed 64-bit sum.
-MAX_VALUE_CHARS = 12
-
-
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def running_sums(col: str | Column) -> Column:
-    """array<bigint> of running sums [lat0, lon0, lat1, lon1, …], or null if malformed.
+def _deltas(s: Column) -> Column:
+    """array<double> of signed deltas, or null if the text is malformed.
 
-    Malformed: a character outside '?'..'~', an unterminated last value, an odd
-    number of values or a value longer than MAX_VALUE_CHARS.
+    Malformed: a character outside '?'..'~', an unterminated last value or an odd
+    number of values.  Doubles hold every delta of a real place exactly, and longer
+    values do not overflow.
     """
-    s = _c(col)
     tokens = F.regexp_extract_all(s, F.lit(r"([_-~]*[?-^])"), 1)
     # Groups are little-endian 5-bit digits: fold them from the last character (Horner).
     groups = F.transform(tokens, lambda t: F.aggregate(
-        F.reverse(F.split(t, "", -1)), F.lit(0).cast("bigint"),
-        lambda acc, ch: acc * 32 + (F.ascii(ch) - 63).bitwiseAND(31).cast("bigint")))
-    deltas = F.transform(groups, lambda v: F.when(v.bitwiseAND(1) == 1, -F.shiftright(v, 1) - 1)
-                         .otherwise(F.shiftright(v, 1)))
-    sums = F.aggregate(
-        deltas, F.array().cast("array<bigint>"),
+        F.reverse(F.split(t, "", -1)), F.lit(0.0),
+        lambda acc, ch: acc * 32 + (F.ascii(ch) - 63).bitwiseAND(31)))
+    deltas = F.transform(groups, lambda v: F.when(v % 2 == 1, -(v + 1) / 2).otherwise(v / 2))
+    valid = (s.rlike(r"^([?-~]*[?-^])?\z") & (F.size(tokens) % 2 == 0))
+    return F.when(valid, deltas)
+
+
+def running_sums(col: str | Column) -> Column:
+    """array<double> of running sums [lat0, lon0, lat1, lon1, …], or null if malformed."""
+    return F.aggregate(
+        _deltas(_c(col)), F.array().cast("array<double>"),
         lambda acc, x: F.concat(acc, F.array(x + F.when(F.size(acc) >= 2, acc[F.size(acc) - 2])
-                                             .otherwise(F.lit(0).cast("bigint")))))
-    valid = (s.rlike(r"^[?-~]*$")
-             & (F.length(s) == F.aggregate(tokens, F.lit(0), lambda a, t: a + F.length(t)))
-             & (F.size(tokens) % 2 == 0)
-             & F.forall(tokens, lambda t: F.length(t) <= MAX_VALUE_CHARS))
-    return F.when(valid, sums)
+                                             .otherwise(F.lit(0.0)))))
 
 
 def vertex_scale(precision: int = 5) -> Column:
@@ -50,7 +46,5 @@ def vertex_scale(precision: int = 5) -> Column:
 
 def first_vertex(col: str | Column, precision: int = 5) -> tuple[Column, Column]:
     """(lat, lon) of the first vertex; null when malformed or empty."""
-    sums = running_sums(col)
-    ok = sums.isNotNull() & (F.size(sums) >= 2)
-    return (F.when(ok, sums[0] / vertex_scale(precision)),
-            F.when(ok, sums[1] / vertex_scale(precision)))
+    deltas = _deltas(_c(col))
+    return F.get(deltas, F.lit(0)) / vertex_scale(precision), F.get(deltas, F.lit(1)) / vertex_scale(precision)

@@ -42,6 +42,11 @@ def strip_all_space(col: str | Column) -> Column:
     return F.regexp_replace(_c(col), r"(?U)\s+", "")
 
 
+def trim_space(col: str | Column) -> Column:
+    """Remove white space at both ends (Unicode aware)."""
+    return F.regexp_replace(_c(col), r"(?U)^\s+|\s+\z", "")
+
+
 def platform_key(col: str | Column) -> Column:
     """Registry platform text with white space removed, lower-cased."""
     return F.lower(strip_all_space(col))

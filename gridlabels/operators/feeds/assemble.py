@@ -95,3 +95,15 @@ def skipped_units(payloads: DataFrame, registry: DataFrame, extra: tuple[str, ..
         "pass_id", F.try_to_timestamp(F.col("pass_id"), F.lit(STAMP_FORMAT)).alias("pass_ts"),
         "utility_id", F.lit("skip").alias("status"), F.lit(0).cast("bigint").alias("n_records"),
         F.lit("unknown_platform").alias("reason"))
+
+
+def silent_units(targets: DataFrame, payloads: DataFrame, registry: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Log rows of enabled utilities that a pass set out to collect and that landed nothing."""
+    entries = enabled_entries(registry).select("utility_id", F.col("platform").isin(*PLATFORMS, *extra).alias("known"))
+    units = (targets.select(*UNIT).distinct().join(payloads.select(*UNIT).distinct(), UNIT, "left_anti")
+             .join(broadcast_dimension(entries), "utility_id"))
+    known = F.coalesce("known", F.lit(False))
+    return units.select(
+        "pass_id", F.try_to_timestamp(F.col("pass_id"), F.lit(STAMP_FORMAT)).alias("pass_ts"), "utility_id",
+        F.when(known, "fail").otherwise("skip").alias("status"), F.lit(0).cast("bigint").alias("n_records"),
+        F.when(known, "no_response").otherwise("unknown_platform").alias("reason"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlabels.functions import geometry as G
-from gridlabels.functions.text import fips_from_area, has_fips_prefix
+from gridlabels.functions.text import fips_from_area, has_fips_prefix, trim_space
 from gridlabels.functions.timeparse import parse_utc
 
 RECORD_COLUMNS = ["pass_id", "utility_id", "observed_at", "customers_out", "latitude",
@@ -92,21 +92,25 @@ def with_point_matches(records: DataFrame, counties: DataFrame,
                        broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Add ``point_fips``: counties strictly containing the record's point.
 
-    Null for records without a usable point; an empty list for points in no
-    county.  One output row per input row.
+    Null for records without a usable point or with a county code; an empty list
+    for points in no county.  One output row per input row.
     """
     W, H = float(cell_width), float(band_height)
     # Built once per call: kept in memory for the size check and the join (it
     # is rebuilt from the county table if an executor holding it is lost).
     cells = county_cells(counties, W, H).persist()
+    no_cell = F.lit(None).cast("bigint")
     if cell_table_bytes(cells) <= broadcast_limit:
         cells = F.broadcast(cells)
-    located = is_located()
-    finite = _finite(F.col("latitude")) & _finite(F.col("longitude"))
+    else:
+        # far outside any county: spreads records without a point over the shuffle
+        no_cell = -F.lit(1 << 40) - F.pmod(F.xxhash64("pass_id", "utility_id", "raw_id"), F.lit(1 << 16))
+    located = is_located() & ~has_fips_prefix("area_name")
+    finite = located & _finite(F.col("latitude")) & _finite(F.col("longitude"))
     pts = (records
            .withColumn(G.PX, F.when(located, F.col("longitude")))
            .withColumn(G.PY, F.when(located, F.col("latitude")))
-           .withColumn("_cx", F.when(finite, F.floor(F.col(G.PX) / W)))
+           .withColumn("_cx", F.when(finite, F.floor(F.col(G.PX) / W)).otherwise(no_cell))
            .withColumn("_cy", F.when(finite, F.floor(F.col(G.PY) / H))))
     cells = cells.withColumnRenamed("cx", "_cx").withColumnRenamed("cy", "_cy")
     joined = pts.join(cells, on=["_cx", "_cy"], how="left")
@@ -154,6 +158,28 @@ def placement_audit(records: DataFrame, counties: DataFrame, **grid) -> DataFram
     )
 
 
+def area_crosswalk(records: DataFrame, counties: DataFrame, **grid) -> DataFrame:
+    """The county most located records of each utility's area lie in.
+
+    Areas are compared without surrounding white space and in lower case, and kept apart by
+    utility.  ``share`` is the part of the matches in that county, ``n_recovered`` the
+    number of records of the area without a location, which can now be placed.
+    """
+    named = (records.where(~has_fips_prefix("area_name"))
+             .withColumn("area", F.lower(trim_space("area_name"))).where("area <> ''"))
+    found = with_point_matches(named, counties, **grid).select(
+        "utility_id", "area", F.explode_outer("point_fips").alias("fips"), (~is_located()).alias("lost"))
+    per_county = found.groupBy("utility_id", "area", "fips").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("lost").alias("n_lost"))
+    hit = F.col("fips").isNotNull()
+    best = F.min(F.when(hit, F.struct((-F.col("n")).alias("n"), "fips")))
+    return (per_county.groupBy("utility_id", "area")
+            .agg(best.alias("best"), F.sum(F.when(hit, F.col("n"))).alias("n_matches"), F.sum("n_lost").alias("n_recovered"))
+            .where("best IS NOT NULL")
+            .select("utility_id", "area", "best.fips", "n_matches", (-F.col("best.n") / F.col("n_matches")).alias("share"),
+                    "n_recovered"))
+
+
 def with_time(records: DataFrame) -> DataFrame:
     """Add ``ts``, observed_at parsed as a UTC timestamp (null when unparsable)."""
     return records.withColumn("ts", parse_utc("observed_at"))

@@ -73,15 +73,21 @@ def pearson_agreement(pairs: DataFrame) -> DataFrame:
 
 
 def average_ranks(values: DataFrame, col: str, bucket_width: float = 1024.0) -> DataFrame:
+    """(``col``, ``rank``) of each distinct value of a column; see ``ranks_of_counts``."""
+    return ranks_of_counts(values.groupBy(col).agg(F.count(F.lit(1)).alias("n")), col, bucket_width)
+
+
+def ranks_of_counts(hist: DataFrame, col: str, bucket_width: float = 1024.0) -> DataFrame:
     """(``col``, ``rank``): 1-based rank of each distinct value, ties averaged.
 
+    ``hist`` has each value once, with the number ``n`` of its copies.
+
     The rank of a value with n copies and ``before`` smaller values is
     ``before + (n + 1) / 2``.  ``before`` is a running count over the value
     histogram, computed per bucket of ``bucket_width`` and offset by the running
     total of earlier buckets, so no step orders all values in one partition.
     """
-    hist = (values.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("bucket", F.floor(F.col(col) / F.lit(bucket_width))))
+    hist = hist.withColumn("bucket", F.floor(F.col(col) / F.lit(bucket_width)))
     totals = hist.groupBy("bucket").agg(F.sum("n").alias("bucket_n"))
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("offset", F.coalesce(F.sum("bucket_n").over(earlier), F.lit(0)))
@@ -91,19 +97,25 @@ def average_ranks(values: DataFrame, col: str, bucket_width: float = 1024.0) ->
     return ranked.select(col, (F.col("before") + (F.col("n") + 1) / 2.0).alias("rank"))
 
 
-def rank_pairs(pairs: DataFrame) -> DataFrame:
-    """Complete pairs with the average rank of each side over those pairs."""
-    both = pairs.where(F.col(A).isNotNull() & F.col(B).isNotNull()).select(
-        F.col(A).cast("double").alias("a"), F.col(B).cast("double").alias("b"))
-    ra = average_ranks(both.select("a"), "a").withColumnRenamed("rank", "rank_a")
-    rb = average_ranks(both.select("b"), "b").withColumnRenamed("rank", "rank_b")
-    return both.join(ra, "a").join(rb, "b")
-
-
 def spearman_agreement(pairs: DataFrame) -> DataFrame:
-    ranked = rank_pairs(pairs)
-    return ranked.agg(F.count(F.lit(1)).alias("n_pairs"),
-                      _pearson(F.col("rank_a"), F.col("rank_b")).alias("spearman"))
+    """Pearson correlation of average ranks over complete pairs.
+
+    Works on how often each pair of values occurs, so common small counts are one row
+    each before ranks are joined.  The mean rank of n pairs is (n + 1) / 2 on both sides.
+    """
+    cells = (pairs.where(F.col(A).isNotNull() & F.col(B).isNotNull())
+             .groupBy(F.col(A).cast("double").alias("a"), F.col(B).cast("double").alias("b"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    total = cells.agg(F.sum("n").alias("total")).scalar()
+    for side in ("a", "b"):
+        ranks = ranks_of_counts(cells.groupBy(side).agg(F.sum("n").alias("n")), side)
+        cells = cells.join(ranks.withColumnRenamed("rank", f"rank_{side}"), side)
+    x, y, n = (F.col("rank_a") - (total + 1) / 2, F.col("rank_b") - (total + 1) / 2, F.col("n"))
+    centred = cells.select(x.alias("x"), y.alias("y"), n)
+    return centred.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_pairs"),
+        F.try_divide(F.sum(F.expr("n * x * y")), F.sqrt(F.sum(F.expr("n * x * x"))) * F.sqrt(F.sum(F.expr("n * y * y"))))
+        .alias("spearman"))
 
 
 def flag_measures(threshold: int) -> list[Column]:
@@ -151,22 +163,16 @@ def official_calibration(pairs: DataFrame) -> DataFrame:
 
 
 def crosscheck(pairs: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """All agreement measures in one row (n_overlap 0 and nulls when nothing overlaps).
+    """All agreement measures in one row; n_overlap 0 and nulls when nothing overlaps.
 
-    Ranks of complete pairs are attached with left joins on the value, so one
-    aggregate over the pairs computes coverage, both correlations and flags.
+    ``pairs`` is read several times: pass a stored table.
     """
     complete = F.col(A).isNotNull() & F.col(B).isNotNull()
-    keyed = (pairs.withColumn("ka", F.when(complete, F.col(A).cast("double")))
-             .withColumn("kb", F.when(complete, F.col(B).cast("double"))))
-    both = keyed.where(complete)
-    ra = average_ranks(both.select("ka"), "ka").withColumnRenamed("rank", "rank_a")
-    rb = average_ranks(both.select("kb"), "kb").withColumnRenamed("rank", "rank_b")
-    ranked = keyed.join(ra, "ka", "left").join(rb, "kb", "left")
-    return ranked.agg(
-        *coverage_measures(), _ratio().alias("coverage_ratio"),
-        _pearson(F.col("ka"), F.col("kb")).alias("pearson"),
-        _pearson(F.col("rank_a"), F.col("rank_b")).alias("spearman"),
-        *flag_measures(threshold),
-    ).select("n_overlap", "n_counties", "mean_a", "mean_b", "coverage_ratio", "pearson",
-             "spearman", F.col("agreement").alias("flag_agreement"), "misses", "false_alarms")
+    a, b = (F.when(complete, F.col(side).cast("double")) for side in (A, B))
+    found = pairs.agg(*coverage_measures(), _ratio().alias("coverage_ratio"), _pearson(a, b).alias("pearson"),
+                      *flag_measures(threshold))
+    some = F.col("n_overlap") > 0
+    return found.select(
+        "n_overlap", F.when(some, F.col("n_counties")).alias("n_counties"), "mean_a", "mean_b", "coverage_ratio", "pearson",
+        spearman_agreement(pairs).select("spearman").scalar().alias("spearman"), F.col("agreement").alias("flag_agreement"),
+        *[F.when(some, F.col(c)).alias(c) for c in ("misses", "false_alarms")])

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from gridlabels.functions import jsonvalues as J
 from gridlabels.operators.feeds import assemble as A
 from gridlabels.operators.feeds import countyfeed, features, routing, tiles
-from gridlabels.session import run_folder
+from gridlabels.operators.labels import county_hour_labels
+from gridlabels.operators.placement import place_records
+from gridlabels.operators.registry import upsert_registry
+from gridlabels.session import checkpointed, run_folder
 from gridlabels.sources import snapshots
 from gridlabels.sources.counties import read_counties
 from gridlabels.sources.tables import load, load_in_file_order
@@ -119,17 +122,11 @@ def payload_status_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(ok).alias("n_ok"),
         F.count_if(~F.coalesce(ok, F.lit(False))).alias("n_error"),
-        F.count_if(ok & ~json_text_valid(F.col("body"))).alias("n_unreadable"),
+        F.count_if(ok & J.parse("body").isNull()).alias("n_unreadable"),
         F.count_distinct("quadkey").alias("n_distinct_tiles"),
         F.max("page_offset").cast("int").alias("max_offset"))
 
 
-def json_text_valid(body):
-    """Body is a JSON value of any type (duplicate keys allowed, as most parsers do)."""
-    return F.coalesce(J.parse(body).isNotNull() | F.get_json_object(body, "$").isNotNull()
-                      | (F.trim(body) == "null"), F.lit(False))
-
-
 def assembled(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return A.assemble(payloads_of(spark, root), registry_of(spark, root),
                       county_index_of(spark, root))
@@ -142,9 +139,13 @@ def assemble_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collection_log(spark: SparkSession, root: str) -> DataFrame:
-    """The per-pass, per-utility outcome log of the assembled passes."""
+    """The per-pass, per-utility outcome log, with the utilities that landed nothing."""
     _, log = assembled(spark, root)
-    return log
+    return log.unionByName(silent_of(spark, root))
+
+
+def silent_of(spark: SparkSession, root: str) -> DataFrame:
+    return A.silent_units(load(spark, root, "pass_targets"), payloads_of(spark, root), registry_of(spark, root))
 
 
 def ingest_landed_passes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -154,7 +155,7 @@ def ingest_landed_passes(spark: SparkSession, root: str, out: str | None = None)
     """
     out = out or run_folder(spark, "ingest")
     records, log = assembled(spark, root)
-    store_pass(records, log, out)
+    store_pass(records, log.unionByName(silent_of(spark, root)), out)
     return spark.read.parquet(f"{out}/log").select(*A.LOG_COLUMNS)
 
 
@@ -167,3 +168,27 @@ def store_pass(records: DataFrame, log: DataFrame, out: str) -> None:
      .partitionBy("pass_id").parquet(f"{out}/log"))
     records.unpersist()
     log.unpersist()
+
+
+def backfill_registry_edits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply registry edits to landed history and show which county-hour labels change.
+
+    Records are stored by utility.  Only the responses of edited utilities are read again,
+    with their new settings, and replace the stored records of those utilities.
+    """
+    store = f"{out or run_folder(spark, 'backfill')}/records"
+    payloads, registry = payloads_of(spark, root), registry_of(spark, root)
+    edits = load_in_file_order(spark, root, "registry_edits")
+    counties, index = read_counties(load(spark, root, "county_shapes")), county_index_of(spark, root)
+
+    def stored_labels(name: str) -> DataFrame:
+        labels = county_hour_labels(place_records(snapshots.read_by_utility(spark, store), counties))
+        return labels.select("fips", "time_block", F.col("customers_out").alias(name))
+
+    snapshots.write_by_utility(A.assemble(payloads, registry, index)[0], store)
+    before = checkpointed(stored_labels("customers_before"))
+    edited = edits.select("utility_id").distinct()
+    again = payloads.join(F.broadcast(edited), "utility_id", "left_semi")
+    snapshots.write_by_utility(A.assemble(again, upsert_registry(registry, edits), index)[0], store, replaced=edited)
+    return (before.join(stored_labels("customers_after"), ["fips", "time_block"], "full")
+            .withColumn("changed", ~F.col("customers_before").eqNullSafe(F.col("customers_after"))))

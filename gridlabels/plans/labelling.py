@@ -23,12 +23,17 @@ def counties_of(spark: SparkSession, root: str) -> DataFrame:
     return read_counties(load(spark, root, "county_shapes"))
 
 
+def records_within(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Records, optionally limited to an observation window."""
+    records = records_of(spark, root)
+    if start is None and end is None:
+        return records
+    return records.where(snapshots.observed_within("observed_at", start, end))
+
+
 def placed_records(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Records placed in counties, optionally limited to an observation window."""
-    records = records_of(spark, root)
-    if start is not None or end is not None:
-        records = records.where(snapshots.observed_within("observed_at", start, end))
-    return P.place_records(records, counties_of(spark, root))
+    return P.place_records(records_within(spark, root, start, end), counties_of(spark, root))
 
 
 def labels(spark: SparkSession, root: str, threshold: int = L.DEFAULT_THRESHOLD,
@@ -145,12 +150,24 @@ def build_county_labels(spark: SparkSession, root: str, start=None, end=None,
                         threshold: int = L.DEFAULT_THRESHOLD, out: str | None = None) -> DataFrame:
     """Place records, compute labels, replace the stored label table, return it read back.
 
-    The placement audit and the label rate are available from
-    ``placement_audit`` and ``label_rate`` over the same inputs.
+    A report beside the table (``<out>_report``) has one row: labels, share flagged, and how
+    the records fared in placement.
     """
-    out = out or run_folder(spark, "labels")
+    out = (out or run_folder(spark, "labels")).rstrip("/")
     labelstore.write_labels(labels(spark, root, threshold, start, end), out)
-    return labelstore.read_labels(spark, out)
+    stored = labelstore.read_labels(spark, out)
+    audit = P.placement_audit(records_within(spark, root, start, end), counties_of(spark, root))
+    rate = L.label_rate(stored)
+    report = audit.select("*", *[rate.select(c).scalar().alias(c) for c in rate.columns])
+    report.write.mode("overwrite").json(f"{out}_report")
+    return stored
+
+
+def build_area_crosswalk(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Learn which county each utility's areas lie in; written as a table and read back."""
+    out = out or run_folder(spark, "area_crosswalk")
+    P.area_crosswalk(records_of(spark, root), counties_of(spark, root)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def write_labels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlabels.operators import registry as RG
+from gridlabels.operators import repairs
 from gridlabels.operators import triage as T
 from gridlabels.session import run_folder
 from gridlabels.sources import export
@@ -34,10 +35,14 @@ def harvest_endpoints(spark: SparkSession, root: str) -> DataFrame:
 
 def triage_outage_urls(spark: SparkSession, root: str, limit: int = 0,
                        out: str | None = None) -> DataFrame:
-    """The probe-based worklist; also written as a rank-ordered CSV report."""
+    """The probe-based worklist; also written as a rank-ordered CSV.
+
+    Checked, alive and dead totals and counts per platform go to ``<out>_report``.
+    """
     wl = worklist(spark, root, limit)
-    export.export_csv(wl.select("pos", *T.WORKLIST_COLUMNS), out or run_folder(spark, "worklist"),
-                      ["pos"])
+    out = (out or run_folder(spark, "worklist")).rstrip("/")
+    export.export_csv(wl.select("pos", *T.WORKLIST_COLUMNS), out, ["pos"])
+    export.export_csv(T.triage_summary(wl), f"{out}_report", ["platform_guess"])
     return wl.select(*T.WORKLIST_COLUMNS)
 
 
@@ -91,13 +96,20 @@ def export_roster_csv(spark: SparkSession, root: str, out: str | None = None) ->
 def build_starter_registry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rank the roster into disabled starter registry entries.
 
-    Writes the ranked roster as CSV and the entries as a JSON array under
-    ``out``; per-platform counts come from ``registry_summary`` on the result.
+    Writes the ranked roster as CSV, the entries as a JSON array, and entries and
+    customers per platform as a CSV report, all under ``out``.
     """
     out = out or run_folder(spark, "starter")
     ranked = RG.rank_roster(load(spark, root, "utility_roster"))
     export.export_csv(ranked, f"{out}/roster_csv", ["new_rank"])
     entries = RG.roster_to_registry(ranked)
     export.export_json_array(entries.drop("config_kind"), f"{out}/registry_json", ["_priority_rank"])
+    export.export_csv(RG.registry_summary(entries), f"{out}/report_csv", ["platform_key"])
     return entries.select("utility_id", "utility_name", "platform", "states", "customers_served",
                           "enabled", "_priority_rank", "_outage_map_url", "config_kind")
+
+
+def plan_feed_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Utilities whose collection has failed, most urgent first, and whether their map has moved."""
+    return repairs.plan_feed_repairs(load(spark, root, "collect_log"), registry_of(spark, root),
+                                     load(spark, root, "map_probes"))

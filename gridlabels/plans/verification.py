@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlabels.operators import verify as V
 from gridlabels.plans.labelling import labels
+from gridlabels.session import checkpointed
 from gridlabels.sources.official import read_official_series as _read_official
 from gridlabels.sources.tables import load
 
@@ -43,7 +44,7 @@ def pearson_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spearman_agreement(spark: SparkSession, root: str) -> DataFrame:
-    return V.spearman_agreement(pairs(spark, root))
+    return V.spearman_agreement(checkpointed(pairs(spark, root)))
 
 
 def flag_agreement(spark: SparkSession, root: str, threshold: int = V.DEFAULT_THRESHOLD) -> DataFrame:
@@ -62,4 +63,4 @@ def official_calibration(spark: SparkSession, root: str) -> DataFrame:
 
 def crosscheck_official(spark: SparkSession, root: str) -> DataFrame:
     """Overlap, coverage ratio, correlations and flag agreement in one row."""
-    return V.crosscheck(pairs(spark, root))
+    return V.crosscheck(checkpointed(pairs(spark, root)))

@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REGISTRY_COLUMNS = ["utility_id", "utility_name", "platform", "states", "customers_served",
                     "enabled", "_priority_rank", "_outage_map_url", "_comment"]
 
+REGISTRY_SCHEMA = """
+    utility_id string, utility_name string, platform string, states array<string>, customers_served bigint,
+    enabled boolean, _priority_rank int, _outage_map_url string, _comment string,
+    config struct<metadata_url: string, tile_url_template: string, max_zoom: int, min_zoom: int,
+        seed_quadkeys: array<string>, service_url: string, customers_field: string, area_field: string,
+        id_field: string, where: string, feed_url: string, state: string, records_key: string,
+        county_field: string, served_field: string>"""
+
+
+def read_registry_json(spark: SparkSession, path: str) -> DataFrame:
+    """All entries of a hand-edited registry file, a JSON array over many lines.
+
+    Missing keys are null and unknown keys are ignored.  A file that is missing, is not
+    valid JSON or holds a value of the wrong type is an error, so no entry gets lost.
+    """
+    return spark.read.schema(REGISTRY_SCHEMA).option("multiLine", True).option("mode", "FAILFAST").json(path)
+
 
 def read_registry(registry: DataFrame, enabled_only: bool = True) -> DataFrame:
     """Registry rows, keeping only enabled ones by default (null means disabled)."""

@@ -8,6 +8,12 @@ cadence audits must count passes that found no outages.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,6 +88,44 @@ def read_snapshots_unchecked(records: DataFrame) -> DataFrame:
         "area_name", "source_platform", "raw_id")
 
 
+# Columns of a snapshot file as they are read; times may be text or timestamps.
+_FILE_TYPES = {"utility_id": pa.string(), "observed_at": pa.string(), "customers_out": pa.int64(), "latitude": pa.float64(),
+               "longitude": pa.float64(), "area_name": pa.string(), "source_platform": pa.string(), "raw_id": pa.string()}
+
+
+def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of all files ``snapshot_<pass_id>.parquet`` in a folder; other files are ignored.
+
+    Every file has types of its own (a column without values has none), which one Spark
+    scan cannot bring together, so tasks read their files one by one and cast the columns.
+    A folder without snapshot files is an error.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "snapshot_*.parquet").load(folder)
+             .select("path", "length"))
+    n_files = files.count()
+    if not n_files:
+        raise ValueError(f"no snapshot files in {folder}")
+    spread = files.select("path").repartition(min(n_files, 4 * spark.sparkContext.defaultParallelism))
+    schema = "pass_id string, " + ", ".join(f"{c} {_SPARK_NAMES[t]}" for c, t in _FILE_TYPES.items())
+    return read_snapshots_unchecked(spread.mapInArrow(_read_files, schema))
+
+
+_SPARK_NAMES = {pa.string(): "string", pa.int64(): "bigint", pa.float64(): "double"}
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for uri in batch.column("path").to_pylist():
+            store, path = pa.fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
+            pass_id = path.rsplit("/", 1)[-1].removeprefix("snapshot_").removesuffix(".parquet")
+            with store.open_input_file(path) as file:
+                for part in pq.ParquetFile(file).iter_batches():
+                    known = dict(zip(part.schema.names, part.columns, strict=True))
+                    columns = [known[c].cast(t) if c in known else pa.nulls(part.num_rows, t) for c, t in _FILE_TYPES.items()]
+                    ids = pa.array([pass_id] * part.num_rows, pa.string())
+                    yield pa.RecordBatch.from_arrays([ids, *columns], names=["pass_id", *_FILE_TYPES])
+
+
 def pass_times(file_names: DataFrame, name_col: str = "file_name") -> DataFrame:
     """Pass stamps from snapshot file names; other names are ignored."""
     stamp = F.regexp_extract(F.col(name_col), SNAPSHOT_NAME, 1)
@@ -123,3 +167,20 @@ def read_snapshot_store(spark: SparkSession, path: str) -> tuple[DataFrame, Data
     # a pass that was written again without records still has its old files
     emptied = passes.where("n_rows = 0").select("pass_id")
     return stored.join(emptied, "pass_id", "left_anti"), passes
+
+
+def write_by_utility(records: DataFrame, path: str, replaced: DataFrame | None = None) -> None:
+    """Store records by utility.
+
+    With ``replaced`` (a table of utility_id) only those utilities are replaced and all others
+    stay untouched.  Each of them gets a row without a pass, so that one that has no records
+    any more loses its old ones too; ``read_by_utility`` leaves such rows out.
+    """
+    if replaced is not None:
+        records = records.unionByName(replaced.select("utility_id"), allowMissingColumns=True)
+    (records.write.mode("overwrite").option("partitionOverwriteMode", "static" if replaced is None else "dynamic")
+     .partitionBy("utility_id").parquet(path))
+
+
+def read_by_utility(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(RECORD_SCHEMA).parquet(path).where("pass_id IS NOT NULL").select(*RECORD_COLUMNS)
