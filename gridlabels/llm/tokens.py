@@ -33,8 +33,8 @@ DICTIONARY_BYTES = 64 * 1024
 _LEVEL = 3
 # Training looks at this much of an id array at most.
 _SAMPLE_BYTES = 32 * 1024
-# Words, and pieces of words, whose ids a worker process remembers.
-_KNOWN_WORDS = 300_000
+# Words whose ids a worker process remembers, in about 200 MB.
+_KNOWN_WORDS = 1_000_000
 # Byte-level models write bytes as visible characters: those that are visible as
 # themselves, the others from U+0100 on, in order.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -49,6 +49,19 @@ def _filesystem(folder: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder.rstrip("/")))
 
 
+class _Ids(dict):
+    """Ids of words or marks, encoded when first asked for and remembered up to a number of them."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self.encode = encode
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.encode(text)
+        if len(self) < _KNOWN_WORDS:
+            self[text] = ids
+        return ids
+
+
 class _Encoder:
     """Encodes texts, running the byte-pair merges once for each distinct word.
 
@@ -67,8 +80,7 @@ class _Encoder:
         pre = json.loads(definition).get("pre_tokenizer") or {}
         self.by_word = (pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not pre.get("add_prefix_space")
                         and not json.loads(definition).get("normalizer"))
-        self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words, self.marks = _Ids(self._word), _Ids(self._piece)
 
     @classmethod
     def of(cls, definition: str) -> _Encoder:
@@ -81,55 +93,36 @@ class _Encoder:
     def _packed(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{'H' if self.type.itemsize == 2 else 'I'}", *ids)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [self._packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, text: str) -> bytes:
+        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _piece(self, piece: str) -> bytes:
-        """Ids of one piece, whose bytes are written as the model's characters."""
-        ids = self.pieces.get(piece)
-        if ids is None:
-            ids = self._packed([t.id for t in self.model.tokenize(piece)])
-            if len(self.pieces) < _KNOWN_WORDS:
-                self.pieces[piece] = ids
-        return ids
-
-    def _word(self, word: str) -> bytes | None:
-        """Ids of letters followed by ASCII marks; None for any other word."""
-        start, text = (word[0], word[1:]) if word[0] in "\0\n" else (" ", word)
+        """Ids of one piece of UTF-8, whose bytes are written as the model's characters."""
+        written = piece.replace(" ", _BYTE_CHARACTERS[0x20]) if piece.isprintable() and piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return self._packed([t.id for t in self.model.tokenize(written)])
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word and the space before it; a line end or NUL (text start) may stand in for the space."""
+        if word.isalpha() and word.isascii():
+            return self._piece(" " + word)
+        start, text = (word[0], word[1:]) if word[:1] in ("\0", "\n") else (" ", word)
+        if text.split() != [text]:
+            raise ValueError("white space other than single spaces and line ends")
         letters = text.rstrip(string.punctuation)
         if letters and not (letters.isalpha() and max(letters) < "\u0250"):
-            return None
-        marks = text[len(letters):]
-        if not letters.isascii():
-            letters = letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-        ids = self._piece(_BYTE_CHARACTERS[0x0A]) if start == "\n" else b""
-        space = _BYTE_CHARACTERS[0x20] if start == " " else ""
-        if not letters:
-            return ids + self._piece(space + marks)
-        return ids + self._piece(space + letters) + (self._piece(marks) if marks else b"")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian numbers of ``type``."""
-        plain = [self.by_word and bool(t) and "\0" not in t and t.split() == t.replace("\n", " ").split(" ") for t in texts]
-        whole = iter(self._encode([t for t, p in zip(texts, plain, strict=True) if not p]))
-        # a word has a space before it, unless it begins with the line end or "\0" (text start) before it
-        split = [("\0" + t.replace("\n", " \n")).split(" ") if p else None for t, p in zip(texts, plain, strict=True)]
-        known = self.known
-        new = set().union(*filter(None, split)).difference(known)
-        room = len(known) + len(new) <= _KNOWN_WORDS
-        other = []
-        for word in new:
-            ids = self._word(word)
-            if ids is None:
-                other.append(word)
-            else:
-                known[word] = ids
-        known.update(zip(other, self._encode([w[1:] if w[0] == "\0" else w if w[0] == "\n" else " " + w for w in other]), strict=True))
-        out = [b"".join(map(known.__getitem__, words)) if words else next(whole) for words in split]
-        if not room:
-            for word in new:
-                del known[word]
-        return out
+            return self._whole(text if start == "\0" else start + text)
+        if letters and len(letters) < len(text):
+            return self.words[word[:len(letters) - len(text)]] + self.marks[text[len(letters):]]
+        return self._piece(" " + text) if start == " " else (self.marks[start] if start == "\n" else b"") + self._piece(text)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian numbers of ``type``."""
+        if self.by_word and text and "\0" not in text:
+            try:
+                return b"".join(map(self.words.__getitem__, ("\0" + text.replace("\n", " \n")).split(" ")))
+            except ValueError:
+                pass
+        return self._whole(text)
 
 
 class TokenShards(NamedTuple):
@@ -156,7 +149,7 @@ def train_dictionary(docs: DataFrame, definition: str, sample_rows: int = 2000,
     def encoded(batches: Batches) -> Batches:
         encoder = _Encoder.of(shared.value)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([x[:_SAMPLE_BYTES] for x in encoder.encode(batch.column(0).to_pylist())], pa.binary())], names=["ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([encoder.encode(x)[:_SAMPLE_BYTES] for x in batch.column(0).to_pylist()], pa.binary())], names=["ids"])
 
     drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(scale)) < share).distinct()
     samples = sorted(bytes(r.ids) for r in drawn.mapInArrow(encoded, "ids binary").collect())
@@ -219,7 +212,7 @@ def _shard_writer(folder: str, shared: object, digest: str, end_id: int) -> Call
                 part = batch.slice(low, _ROWS_OUT)
                 out = out or store.open_output_stream(f"{path}/{name}")
                 ids.append(part.column("id").fill_null(np.iinfo(np.int64).min).to_numpy())
-                for encoded in encoder.encode(part.column("text").to_pylist()):
+                for encoded in map(encoder.encode, part.column("text").to_pylist()):
                     frame = packer.compress(encoded + end)
                     out.write(frame)
                     offsets.append(offsets[-1] + len(frame))

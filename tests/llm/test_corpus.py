@@ -106,8 +106,10 @@ def test_tokens_come_back_in_order(spark, docs, tmp_path):
 def test_words_are_encoded_like_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         encoder = tokens._Encoder(file.read())
-    odd = ["", " a", "a ", "it's 'll x' y's.", "a  b", "\0a \0b", "日本 x,\n\ny", "Ünï 12a ½ µm", "a.\nB'\n'C !!", "<|endoftext|> a", "a\tb  c"]
-    assert encoder.encode(odd) == [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u2").tobytes() for t in odd]
+    odd = ["", " a", "a ", "it's 'll x' y's.", "a  b", "\0a \0b", "日本 x,\n\ny", "Ünï 12a ½ µm", "a.\nB'\n'C !!", "<|endoftext|> a", "a\tb  c",
+           "a\u00a0b, c", "«». x", "été. ².", "x\n.y\n, z", "a b\x1c c", "a\rb", "\n"]
+    for text in odd + odd:
+        assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
 
 
 def test_fingerprints_follow_what_texts_share(spark):
