@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gridlabels.operators.feeds import countyfeed, features, tiles
 from gridlabels.operators.feeds.routing import PLATFORMS, enabled_entries, route_feeds
 from gridlabels.operators.common import broadcast_dimension
+from gridlabels.session import checkpointed
 from gridlabels.sources.snapshots import STAMP_FORMAT
 
 UNIT = ["pass_id", "utility_id"]
@@ -37,11 +38,11 @@ def assemble(payloads: DataFrame, registry: DataFrame, county_index: DataFrame,
     (the nine record columns) so a new vendor plugs in without changes here.
     """
     feeds = feeds or {}
-    # Every platform branch reads the routed responses; keep them once.
-    routed = route_feeds(payloads, registry, extra_platforms=tuple(feeds)).persist()
+    routed = route_feeds(payloads, registry, extra_platforms=tuple(feeds))
 
-    walk = tiles.tile_walk(routed)
-    kept = tiles.kept_tile_items(routed, walk)
+    # The walk, the records and the errors all read the tile items; take the bodies apart once.
+    items = checkpointed(tiles.landed_items(routed))
+    kept = checkpointed(tiles.kept_tile_items(items, tiles.tile_walk(routed, items)))
     chain = features.page_chain(routed)
     resolved = countyfeed.resolve(countyfeed.feed_rows(routed), county_index)
 

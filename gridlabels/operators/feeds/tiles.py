@@ -47,11 +47,21 @@ def cluster_flag(desc: Column) -> Column:
     return J.is_true(J.get(desc, "$.cluster")) | J.has_key(desc, "n_out")
 
 
-def landed_tiles(payloads: DataFrame) -> DataFrame:
-    """First landed copy of every (unit, quadkey) tile response."""
-    tiles = payloads.where((F.col("kind") == "tile") & F.col("quadkey").isNotNull())
-    return first_copy(tiles.select(*UNIT, "quadkey", "http_status", "body", "observed_at",
-                                   "source_order"), UNIT + ["quadkey"])
+def landed_tiles(routed: DataFrame) -> DataFrame:
+    """The place in file order of the first landed copy of every (unit, quadkey) tile response."""
+    tiles = routed.where((F.col("platform") == "kubra") & (F.col("kind") == "tile") & F.col("quadkey").isNotNull())
+    return tiles.groupBy(*UNIT, "quadkey").agg(F.min("source_order").alias("source_order"))
+
+
+def landed_items(routed: DataFrame) -> DataFrame:
+    """Items of the first landed copy of every tile.
+
+    Bodies are taken apart where they are read, and copies are told apart by their place in
+    file order afterwards, so no body passes through a shuffle.
+    """
+    tiles = routed.where((F.col("platform") == "kubra") & (F.col("kind") == "tile"))
+    items = explode_items(tiles.select(*UNIT, "quadkey", "http_status", "body", "observed_at", "source_order"))
+    return items.join(landed_tiles(routed), [*UNIT, "quadkey", "source_order"], "left_semi")
 
 
 def all_tiles(payloads: DataFrame) -> DataFrame:
@@ -64,7 +74,7 @@ def explode_items(tiles: DataFrame) -> DataFrame:
     """One row per item of every readable tile: pos, item variant, desc, is_cluster."""
     readable = (tiles.where(F.col("http_status") == 200)
                 .withColumn("_v", J.parse("body")).where(F.col("_v").isNotNull()))
-    exploded = readable.select(*[c for c in tiles.columns if c not in ("body",)],
+    exploded = readable.select(*[c for c in tiles.columns if c != "body"],
                                F.posexplode(item_list(F.col("_v"))).alias("pos", "element"))
     return (exploded.withColumn("desc", item_desc(F.col("element")))
             .withColumn("is_cluster", cluster_flag(F.col("desc"))))
@@ -91,16 +101,16 @@ def seed_tiles(routed: DataFrame) -> DataFrame:
                           .alias("quadkey")))
 
 
-def tile_walk(routed: DataFrame) -> DataFrame:
-    """Visited quadkeys per unit with landed, expands and depth."""
+def tile_walk(routed: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    """Visited quadkeys per unit with landed, expands and depth.
+
+    ``items`` are the ``landed_items`` of ``routed``, where a caller has stored them.
+    """
     seeds = seed_tiles(routed)
     limits = seeds.select(*UNIT, "max_zoom").distinct()
-    kubra = routed.where(F.col("platform") == "kubra")
-    landed = landed_tiles(kubra)
-    has_cluster = (explode_items(landed).groupBy(*UNIT, "quadkey")
-                   .agg(F.max(F.col("is_cluster").cast("int")).alias("_c")))
-    expanding = (landed.join(has_cluster, UNIT + ["quadkey"]).join(limits, UNIT)
-                 .where((F.col("_c") == 1) & (F.length("quadkey") < F.col("max_zoom")))
+    landed = landed_tiles(routed)
+    clusters = (landed_items(routed) if items is None else items).where("is_cluster").select(*UNIT, "quadkey").distinct()
+    expanding = (clusters.join(limits, UNIT).where(F.length("quadkey") < F.col("max_zoom"))
                  .select(*UNIT, "quadkey"))
     children = expanding.select(*UNIT, F.explode(F.transform(
         F.array(*[F.lit(d) for d in "0123"]), lambda d: F.concat(F.col("quadkey"), d))).alias("quadkey"))
@@ -166,10 +176,8 @@ def chosen_count(desc: Column) -> Column:
                       *[J.json_null_to_sql(J.get(desc, f"$.{k}")) for k in COUNT_FALLBACKS])
 
 
-def kept_tile_items(routed: DataFrame, walk: DataFrame) -> DataFrame:
-    """Items of visited tiles, without the clusters of tiles that expanded."""
-    landed = landed_tiles(routed.where(F.col("platform") == "kubra"))
-    items = explode_items(landed)
+def kept_tile_items(items: DataFrame, walk: DataFrame) -> DataFrame:
+    """Of ``landed_items``, those of visited tiles, without the clusters of tiles that expanded."""
     visited = walk.select(*UNIT, "quadkey", "expands")
     return (items.join(visited, UNIT + ["quadkey"])
             .where(~(F.col("is_cluster") & F.col("expands"))))

@@ -71,7 +71,8 @@ def decode_geometries(spark: SparkSession, root: str) -> DataFrame:
 def normalize_tile_outages(spark: SparkSession, root: str) -> DataFrame:
     """Outage records from the items the tile walk keeps."""
     routed = routed_of(spark, root)
-    return tiles.tile_records(tiles.kept_tile_items(routed, tiles.tile_walk(routed)))
+    items = checkpointed(tiles.landed_items(routed))
+    return tiles.tile_records(tiles.kept_tile_items(items, tiles.tile_walk(routed, items)))
 
 
 def select_feature_pages(spark: SparkSession, root: str) -> DataFrame:

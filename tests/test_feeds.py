@@ -64,7 +64,7 @@ def test_cluster_opens_children_below_max_zoom(spark):
     assert visited == {("0", True, True, 0), ("00", False, False, 1), ("01", True, False, 1),
                        ("02", False, False, 1), ("03", False, False, 1)}
     assert {r.quadkey for r in tiles.tile_frontier(walk).collect()} == {"00", "02", "03"}
-    recs = tiles.tile_records(tiles.kept_tile_items(routed, walk)).collect()
+    recs = tiles.tile_records(tiles.kept_tile_items(tiles.landed_items(routed), walk)).collect()
     assert [(r.customers_out, r.latitude, r.longitude, r.area_name, r.raw_id) for r in recs] == \
         [(42, 38.5, -120.2, "North", "o1")]
 
@@ -73,7 +73,7 @@ def test_cluster_kept_at_max_zoom(spark):
     p = payloads(spark, [("p1", "KU", "metadata", None, None, 200, {"directory": "d1"}),
                          ("p1", "KU", "tile", "0", None, 200, TILE)])
     routed = routing.route_feeds(p, kubra_registry(spark, max_zoom=1))
-    recs = tiles.tile_records(tiles.kept_tile_items(routed, tiles.tile_walk(routed))).collect()
+    recs = tiles.tile_records(tiles.kept_tile_items(tiles.landed_items(routed), tiles.tile_walk(routed))).collect()
     assert sorted((r.customers_out, r.latitude) for r in recs) == [(42, 38.5), (300, None)]
 
 
@@ -105,7 +105,7 @@ def test_counts_fall_back_on_null_only(spark):
     p = payloads(spark, [("p1", "KU", "metadata", None, None, 200, {"directory": "d"}),
                          ("p1", "KU", "tile", "0", None, 200, {"file_data": items})])
     routed = routing.route_feeds(p, kubra_registry(spark))
-    recs = tiles.tile_records(tiles.kept_tile_items(routed, tiles.tile_walk(routed))).collect()
+    recs = tiles.tile_records(tiles.kept_tile_items(tiles.landed_items(routed), tiles.tile_walk(routed))).collect()
     assert sorted((r.raw_id, r.customers_out) for r in recs) == [("", -3), ("b", 7)]
 
 
