@@ -148,7 +148,8 @@ def write_snapshot(records: DataFrame, passes: DataFrame, path: str) -> None:
     stamp_date = F.coalesce(
         F.to_date(F.try_to_timestamp(F.col("pass_id"), F.lit(STAMP_FORMAT))),
         F.lit("1970-01-01").cast("date"))
-    (typed.withColumn("obs_date", stamp_date)
+    # rows of a pass come together, so that it gets few files; large passes are split again
+    (typed.withColumn("obs_date", stamp_date).hint("rebalance", "pass_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("obs_date", "pass_id").parquet(f"{path}/records"))
     counts = typed.groupBy("pass_id").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -156,7 +157,7 @@ def write_snapshot(records: DataFrame, passes: DataFrame, path: str) -> None:
     pass_rows = (known.join(counts, "pass_id", "full")
                  .select("pass_id", "pass_ts", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
                  .withColumn("obs_date", stamp_date))
-    (pass_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (pass_rows.hint("rebalance", "pass_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("obs_date", "pass_id").parquet(f"{path}/passes"))
 
 
