@@ -148,6 +148,19 @@ def test_longest_rule_decides_urls(spark):
     assert all(r.verdict in ("allow", "block") for r in found.values())
 
 
+def test_sections_are_judged_alike_on_all_hosts(spark):
+    rules = [urls.Rule("allow", "a.com", "/"), urls.Rule("block", "a.com", "/s3/"), urls.Rule("block", "a.com", "/s4/x/")]
+    pages = [f"http://a.com/s{i}/{part}/{k}" for i in range(15) for part in "xy" for k in range(20)]
+    asked = {"http://b.org/s3/x/new": "block", "http://b.org/s3/other": "block", "http://b.org/s4/x/new": "block", "http://b.org/s4/y/new": "allow",
+             "http://b.org/s5/x/new": "allow", "http://b.org/unknown/x": "allow"}
+    many = [f"http://c.org/s{i}/x/{k}" for i in (3, 5) for k in range(50)]
+    rows = spark.createDataFrame(list(enumerate([*pages, *asked, *many])), "page_id int, url string")
+    found = {r.page_id: r for r in urls.judge_urls(rows, rules).collect()}
+    assert {url: found[len(pages) + i].verdict for i, url in enumerate(asked)} == asked
+    assert [found[len(pages) + len(asked) + i].verdict for i in range(100)] == ["block"] * 50 + ["allow"] * 50
+    assert found[len(pages)].template == found[len(pages) + 1].template == "/s3/*"
+
+
 def test_short_sources_pass_their_share_to_siblings():
     held = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 100}
     given = mixing.share_budget(held, {}, 100)
