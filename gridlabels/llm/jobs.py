@@ -20,7 +20,7 @@ from gridlabels.llm.quality import score_quality as score
 from gridlabels.llm.repeats import remove_repeated_passages as remove_passages
 from gridlabels.llm.shards import assign_shards
 from gridlabels.llm.similar import similar_documents as similar
-from gridlabels.llm.tokens import read_tokens, write_tokens
+from gridlabels.llm.tokens import read_tokens, token_counts, write_tokens
 from gridlabels.llm.urls import ALLOW, BLOCK, Rule
 from gridlabels.llm.urls import judge_urls as judge
 from gridlabels.session import run_folder
@@ -68,11 +68,15 @@ def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def _tokenized(spark: SparkSession, docs: DataFrame) -> DataFrame:
     folder = run_folder(spark, "tokens")
-    write_tokens(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    write_tokens(docs, folder, _tokenizer_file())
     return (read_tokens(spark, folder)
             .select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")))
 
 
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """Put all documents in 40 shards of nearly equal bytes."""
     placed = assign_shards(load(spark, root, "documents"), SHARDS, map_folder=run_folder(spark, "slots"))
@@ -97,7 +101,13 @@ def with_domain(docs: DataFrame) -> DataFrame:
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """How often each document enters a mixture of half of all tokens, in up to four epochs."""
-    return mix_sources(with_domain(load(spark, root, "documents")), LEVELS, MIXTURE, kept_share=0.5, epochs=4)
+    return _mixed(spark, load(spark, root, "documents"), kept_share=0.5, epochs=4)
+
+
+def _mixed(spark: SparkSession, docs: DataFrame, **settings: object) -> DataFrame:
+    """The mixture, with its budget in the tokens that are written in the end."""
+    counted = with_domain(docs).withColumn("_tokens", token_counts(spark, F.col("text"), _tokenizer_file()))
+    return mix_sources(counted, LEVELS, MIXTURE, tokens_col="_tokens", **settings)
 
 
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +139,7 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents of a mixture of nine tenths of the tokens, without repeats."""
-    mixed = mix_sources(with_domain(docs), LEVELS, MIXTURE, kept_share=0.9)
+    mixed = _mixed(spark, docs, kept_share=0.9)
     return _without(docs, mixed.where("copies = 0").select("doc_id"))
 
 

@@ -57,20 +57,22 @@ def share_budget(held: dict[Path, int], weights: dict[Path, float], budget: floa
 
 
 def mix_sources(docs: DataFrame, levels: list[str], weights: dict[Path, float], kept_share: float, epochs: int = 1,
-                seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                seed: int = 0, id_col: str = "doc_id", text_col: str = "text", tokens_col: str | None = None) -> DataFrame:
     """How often each document enters the mixture.
 
-    The budget is ``kept_share`` of all tokens, counted as words between white space.
+    The budget is ``kept_share`` of all tokens.  ``tokens_col`` holds the tokens of each document;
+    without it, words between white space are counted, which are longer in some languages.
     Returns one row per input row: the id, the ``levels``, ``n_tokens`` and ``copies`` (0 to
     ``epochs``).  A prefix ends between the two documents where it is nearest to its budget.
 
     Missing levels count as an empty name.  Null and empty texts hold no tokens; they come with
     the part of the order they fall in.  Equal rows are ordered next to each other.
     """
-    words = F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    counted = F.col(tokens_col) if tokens_col else F.regexp_count(F.col(text_col).cast("string"), F.lit(r"[^\x20\x09-\x0D]+"))
     key = F.xxhash64(F.lit(seed), document_key(id_col, text_col))
-    rows = docs.select(F.col(id_col).alias("id"), *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"level{i}") for i, c in enumerate(levels)],
-                       words.alias("n_tokens"), key.alias("draw"))
+    # stored, as counting is most of the work
+    rows = checkpointed(docs.select(F.col(id_col).alias("id"), *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"level{i}") for i, c in enumerate(levels)],
+                                    F.coalesce(counted, F.lit(0)).cast("long").alias("n_tokens"), key.alias("draw")))
     leaf = [f"level{i}" for i in range(len(levels))]
     # each epoch of a leaf has its own order; only the one that is cut short needs it
     sums = checkpointed(rows.withColumn("part", _part(F.col("draw"))).groupBy(*leaf, "part").agg(F.sum("n_tokens").alias("tokens")))

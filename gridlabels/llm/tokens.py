@@ -24,7 +24,7 @@ import pyarrow as pa
 import pyarrow.fs
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -125,6 +125,19 @@ class _Encoder:
         return self._whole(text)
 
 
+def token_counts(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
+    """Number of tokens of each whole text, without the end id; null and empty texts have none."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        shared = spark.sparkContext.broadcast(file.read())
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _Encoder.of(shared.value)
+        for texts in batches:
+            yield pa.array([len(encoder.encode(x.as_py() or "")) // encoder.type.itemsize for x in texts], pa.int64())
+
+    return F.arrow_udf(count, "long")(text.cast("string"))
+
+
 class TokenShards(NamedTuple):
     folder: str
     dictionary_sha256: str

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from gridlabels.llm import decontaminate, fingerprints, languages, mixing, quality, repeats, shards, similar, tokens, urls
+from gridlabels.llm import decontaminate, fingerprints, jobs, languages, mixing, quality, repeats, shards, similar, tokens, urls
 from gridlabels.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string, id string"
@@ -175,6 +175,14 @@ def test_mixture_holds_the_budget(spark):
     assert {r[0]: r[1] for r in found} == {"": 1125, "a": 375}
 
 
+def test_mixture_counts_the_tokens_that_are_written(spark, tmp_path):
+    texts = [*corpus(), (1000, "日本語" * 500, "ja", "s", None, None)]
+    spark.createDataFrame(texts, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER))
+    found = {r.doc_id: r.n_tokens for r in jobs.mix_documents(spark, str(tmp_path)).collect()}
+    assert found == {doc_id: len(plain.encode(text or "", add_special_tokens=False).ids) for doc_id, text, *_ in texts}
+
+
 def test_languages_and_quality_learn(spark):
     r = random.Random(5)
     rows = []
