@@ -23,7 +23,7 @@ from gridlabels.llm.similar import similar_documents as similar
 from gridlabels.llm.tokens import read_tokens, token_counts, write_tokens
 from gridlabels.llm.urls import ALLOW, BLOCK, Rule
 from gridlabels.llm.urls import judge_urls as judge
-from gridlabels.session import run_folder
+from gridlabels.session import checkpointed, run_folder
 from gridlabels.sources.tables import load
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -118,29 +118,38 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     return score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-# Stages of a corpus build: each takes the documents that the one before kept.
+# Stages of a corpus build: each takes the documents that the one before kept.  Ids may be
+# missing or repeated, so rows are told apart by a number of their own.
+ROW = "row_number"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects, and number the others."""
     model = fit_quality(docs, load(spark, root, "labels"))
-    return score(docs, model, tuple(docs.columns), score_col="_score").where("_score >= 0.5").drop("_score")
+    kept = score(docs, model, tuple(c for c in docs.columns if c != ROW), score_col="_score").where("_score >= 0.5").drop("_score")
+    return kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each near-duplicate class."""
-    return _without(docs, similar(docs).where("doc_id <> class_id").select("doc_id"))
+    """Keep the document with the smallest id of each near-duplicate class."""
+    docs = _numbered(docs)
+    classes = similar(docs, id_col=ROW).where("n_links > 0").select(ROW, "class_id")
+    linked = checkpointed(classes.join(docs.select(ROW, "doc_id"), ROW))
+    first = linked.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first"))
+    return _without(docs, linked.join(first.select(f"first.{ROW}"), ROW, "left_anti"))
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = find_benchmark_passages(docs, load(spark, root, "benchmark"))
-    return _without(docs, found.where("size(hit_words) > 0").select("doc_id"))
+    docs = _numbered(docs)
+    found = find_benchmark_passages(docs, load(spark, root, "benchmark"), id_col=ROW)
+    return _without(docs, found.where("size(hit_words) > 0"))
 
 
 def keep_mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents of a mixture of nine tenths of the tokens, without repeats."""
-    mixed = _mixed(spark, docs, kept_share=0.9)
-    return _without(docs, mixed.where("copies = 0").select("doc_id"))
+    docs = _numbered(docs)
+    return _without(docs, _mixed(spark, docs, kept_share=0.9, id_col=ROW).where("copies = 0"))
 
 
 def write_corpus(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -148,6 +157,11 @@ def write_corpus(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return _tokenized(spark, docs)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number for each row, stored so that it stays the same."""
+    return docs if ROW in docs.columns else checkpointed(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """Rows whose id is not among ``gone``; rows without an id stay."""
-    return docs.join(gone.distinct(), "doc_id", "left_anti")
+    """Rows whose number is not among ``gone``."""
+    return docs.join(gone.select(ROW), ROW, "left_anti")

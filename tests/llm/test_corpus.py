@@ -183,6 +183,20 @@ def test_mixture_counts_the_tokens_that_are_written(spark, tmp_path):
     assert found == {doc_id: len(plain.encode(text or "", add_special_tokens=False).ids) for doc_id, text, *_ in texts}
 
 
+def test_stages_drop_rows_without_or_with_repeated_ids(spark, tmp_path):
+    r = random.Random(9)
+    words = lambda k: " ".join("".join(r.choices("abcdefgh", k=5)) for _ in range(k))
+    copied, leaked = words(40), words(12)
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    stage = lambda keep, rows: sorted(((x.doc_id, x.text) for x in keep(spark, spark.createDataFrame(
+        [(i, text, "en", "s") for i, text in rows], "doc_id long, text string, lang string, source string"), str(tmp_path)).collect()), key=repr)
+    other = words(40)
+    assert stage(jobs.keep_one_of_each, [(None, copied), (5, copied), (3, copied), (3, copied), (3, other), (None, None)]) == [(3, copied), (3, other), (None, None)]
+    assert stage(jobs.keep_unleaked, [(None, "x " + leaked), (2, leaked), (2, other), (None, other)]) == [(2, other), (None, other)]
+    texts = [words(20) for _ in range(100)]
+    assert 80 <= len(stage(jobs.keep_mixture, [(None if i % 2 else 7, text) for i, text in enumerate(texts)])) <= 95
+
+
 def test_languages_and_quality_learn(spark):
     r = random.Random(5)
     rows = []
