@@ -74,9 +74,7 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[Path, float],
     rows = checkpointed(docs.select(F.col(id_col).alias("id"), *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"level{i}") for i, c in enumerate(levels)],
                                     F.coalesce(counted, F.lit(0)).cast("long").alias("n_tokens"), key.alias("draw")))
     leaf = [f"level{i}" for i in range(len(levels))]
-    # each epoch of a leaf has its own order; only the one that is cut short needs it
-    sums = checkpointed(rows.withColumn("part", _part(F.col("draw"))).groupBy(*leaf, "part").agg(F.sum("n_tokens").alias("tokens")))
-    held = {tuple(r[:-1]): r[-1] for r in sums.groupBy(*leaf).agg(F.sum("tokens")).limit(MAX_LEAVES + 1).collect()}
+    held = {tuple(r[:-1]): r[-1] for r in rows.groupBy(*leaf).agg(F.sum("n_tokens")).limit(MAX_LEAVES + 1).collect()}
     if len(held) > MAX_LEAVES:
         raise ValueError(f"more than {MAX_LEAVES} sources; name a coarser level")
     budgets = share_budget(held, weights, kept_share * sum(held.values()), epochs)
@@ -84,12 +82,15 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[Path, float],
     plan = docs.sparkSession.createDataFrame(
         [(*path, int(given // max(held[path], 1)), int(given - given // max(held[path], 1) * held[path])) for path, given in budgets.items()],
         ", ".join(f"{c} string" for c in leaf) + ", whole int, rest long")
+    # each epoch of a leaf has its own order; only the one that is cut short, after the whole ones, needs it
+    rows = rows.join(F.broadcast(plan), leaf).withColumn("draw", F.xxhash64("draw", "whole")).withColumn("part", _part(F.col("draw")))
+    sums = rows.groupBy(*leaf, "part").agg(F.sum("n_tokens").alias("tokens"))
     before = F.coalesce(F.sum("tokens").over(Window.partitionBy(*leaf).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # one row per leaf and part, so at most MAX_LEAVES * _PARTS narrow rows
-    starts = sums.select(*leaf, "part", before.alias("before")).join(F.broadcast(plan), leaf)
+    starts = sums.select(*leaf, "part", before.alias("before"))
     running = F.sum("n_tokens").over(Window.partitionBy(*leaf, "part").orderBy("draw", "id").rowsBetween(Window.unboundedPreceding, 0))
     taken = F.col("whole") + F.when(F.col("before") + F.col("running") - F.col("n_tokens") / 2 <= F.col("rest"), 1).otherwise(0)
-    return (rows.withColumn("part", _part(F.col("draw"))).withColumn("running", running).join(starts, [*leaf, "part"])
+    return (rows.withColumn("running", running).join(starts, [*leaf, "part"])
             .select(F.col("id").alias(id_col), *[F.col(f"level{i}").alias(c) for i, c in enumerate(levels)], "n_tokens",
                     F.least(taken, F.lit(epochs)).cast("int").alias("copies")))
 

@@ -175,6 +175,13 @@ def test_mixture_holds_the_budget(spark):
     assert {r[0]: r[1] for r in found} == {"": 1125, "a": 375}
 
 
+def test_each_epoch_has_its_own_order(spark):
+    rows = spark.createDataFrame([(i, "w " * 10) for i in range(400)], "doc_id long, text string").selectExpr("*", "'s' as source")
+    cut = [{r.doc_id for r in mixing.mix_sources(rows, ["source"], {}, share, epochs=3).collect() if r.copies == most}
+           for share, most in ((0.5, 1), (1.5, 2))]
+    assert [len(x) for x in cut] == [200, 200] and 60 < len(cut[0] & cut[1]) < 140
+
+
 def test_mixture_counts_the_tokens_that_are_written(spark, tmp_path):
     texts = [*corpus(), (1000, "日本語" * 500, "ja", "s", None, None)]
     spark.createDataFrame(texts, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
