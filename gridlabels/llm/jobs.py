@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlabels.llm.alignment import align_tokens, count_links
 from gridlabels.llm.decontaminate import find_benchmark_passages
 from gridlabels.llm.languages import fit_languages
 from gridlabels.llm.languages import identify_languages as identify
@@ -18,6 +19,8 @@ from gridlabels.llm.mixing import mix_sources
 from gridlabels.llm.quality import fit_quality
 from gridlabels.llm.quality import score_quality as score
 from gridlabels.llm.repeats import remove_repeated_passages as remove_passages
+from gridlabels.llm.rules import apply_rules
+from gridlabels.llm.search import rank_documents
 from gridlabels.llm.shards import assign_shards
 from gridlabels.llm.similar import similar_documents as similar
 from gridlabels.llm.tokens import read_tokens, token_counts, write_tokens
@@ -26,7 +29,9 @@ from gridlabels.llm.urls import judge_urls as judge
 from gridlabels.session import checkpointed, run_folder
 from gridlabels.sources.tables import load
 
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+# Texts that no cutoff can save: very short ones, and those that mostly repeat themselves.
+ALWAYS_REJECTED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 SHARDS = 40
 RULES = [Rule(ALLOW, "com", "/"), Rule(BLOCK, "example.com", "/en/"), Rule(ALLOW, "www.example.com", "/en/"),
          Rule(BLOCK, "net", "/es/"), Rule(BLOCK, "net", "/fr/")]
@@ -73,8 +78,8 @@ def _tokenized(spark: SparkSession, docs: DataFrame) -> DataFrame:
             .select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")))
 
 
-def _tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def _tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -118,6 +123,25 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     return score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def judge_by_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Keep or reject every document by rules that lose at most 2 % of the good ones of a language."""
+    judged = apply_rules(load(spark, root, "documents"), load(spark, root, "labels"), ALWAYS_REJECTED, max_loss=0.02)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best."""
+    return rank_documents(load(spark, root, "documents"), load(spark, root, "benchmark"), k=20)
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document, and how common their links are."""
+    aligned = align_tokens(load(spark, root, "documents"), _tokenizer_file(), _tokenizer_file(PIECES))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 # Stages of a corpus build: each takes the documents that the one before kept.  Ids may be
 # missing or repeated, so rows are told apart by a number of their own.
 ROW = "row_number"
