@@ -17,9 +17,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlabels.operators.common import broadcast_dimension
 from gridlabels.session import checkpointed
 
 STEPS = 20
+# Strata whose cutoffs are sent to every executor, at most 10 MB; more are joined by shuffling.
+MAX_SENT_STRATA = 5_000
 WINDOW = 3
 _SPACES = r"[\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]"
@@ -105,17 +108,19 @@ def fit_cutoffs(measured: DataFrame, strata: str, label: str, max_loss: float =
     good, value = F.col(label) == 1, [F.get("measures", F.lit(i)) for i in range(n_measures)]
     shares = [1 - 2 * max_loss * step / STEPS / n_measures for step in range(1, STEPS + 1)]
     proposing = measured.where(~F.col("half"))
-    ladders = proposing.where(good).groupBy(strata).agg(F.array(*[F.percentile_approx(v, shares, 10_000) for v in value]).alias("ladders"))
+    percentiles = F.array(*[F.percentile_approx(v, shares, 10_000) for v in value])
+    ladders = broadcast_dimension(checkpointed(proposing.where(good).groupBy(strata).agg(percentiles.alias("ladders"))), MAX_SENT_STRATA)
     # how often the strictest cutoff of each measure rejects good and bad documents
     above = [F.get(F.get("ladders", F.lit(i)), F.lit(STEPS - 1)) < v for i, v in enumerate(value)]
     useful = F.array(*[F.coalesce(F.avg(F.when(~good, a.cast("int"))) > F.avg(F.when(good, a.cast("int"))), F.lit(False)) for a in above])
     chosen = proposing.join(ladders, strata).groupBy(strata).agg(F.first("ladders").alias("ladders"), useful.alias("useful"))
     ladders = checkpointed(chosen.select(strata, F.zip_with("ladders", "useful", lambda ladder, use: F.when(use, ladder)).alias("ladders")))
+    sent = broadcast_dimension(ladders, MAX_SENT_STRATA)
 
     def rejected(step: int) -> Column:
         return F.greatest(F.lit(0), *[F.coalesce((v > F.get(F.get("ladders", F.lit(i)), F.lit(step))).cast("int"), F.lit(0)) for i, v in enumerate(value)])
 
-    tested = (measured.where(F.col("half") & good).join(ladders, strata).groupBy(strata)
+    tested = (measured.where(F.col("half") & good).join(sent, strata).groupBy(strata)
               .agg(F.count(F.lit(1)).alias("n_good"), F.array(*[F.sum(rejected(step)) for step in range(STEPS)]).alias("lost")))
     each = error / max(ladders.count(), 1)
     passed = F.transform("lost", lambda k: at_most(k, F.col("n_good"), max_loss) <= each)
@@ -146,5 +151,5 @@ def apply_rules(docs: DataFrame, labels: DataFrame, base: str, strata: str = "la
                 .select("stratum", "measures", "label", (F.pmod(F.xxhash64("id"), F.lit(2)) == 0).alias("half")))
     cutoffs = fit_cutoffs(checkpointed(labelled), "stratum", "label", max_loss, error).select("stratum", "cutoffs")
     rejects = F.exists(F.arrays_zip(F.col("measures").alias("m"), F.col("cutoffs").alias("c")), lambda x: F.coalesce(x.m > x.c, F.lit(False)))
-    return (counted.join(checkpointed(cutoffs), "stratum", "left")
+    return (counted.join(broadcast_dimension(checkpointed(cutoffs), MAX_SENT_STRATA), "stratum", "left")
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(rejects, F.lit(False))).withColumnRenamed("id", id_col))
