@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlabels.llm.columns import keyed_texts
-
 GRAM = 5
 # A word is a run of digits, letters and anything beyond ASCII.
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -34,11 +32,11 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10,
     ids, as text, of the items with a passage in it).
 
     Null and empty texts have no words, and items without words match nothing.  An item
-    without an id still marks words.  Rows that repeat an id are taken as the same document.
+    without an id still marks words.  Rows that repeat an id are documents of their own.
     """
     if window < GRAM:
         raise ValueError(f"a window holds at least {GRAM} words")
-    texts = keyed_texts(docs, id_col, text_col)
+    texts = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     parts = items.select(F.xxhash64(item_text_col).alias("item"), F.col(item_id_col).cast("string").alias("item_id"),
                          _words(item_text_col).alias("item_words")).where("size(item_words) > 0").distinct()
 
@@ -52,11 +50,11 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10,
     for n in lengths:
         hits = hits.unionByName(_whole_item_hits(texts, parts.where(F.size("item_words") == n), n))
 
-    # a document's words are split once, however many meetings it has
+    # a document's words are split once, and each meeting takes along only those around it
     meetings = hits.groupBy("key").agg(F.collect_set(F.struct("item", "place", "item_place", "n", "reach")).alias("meetings"))
     met = (meetings.join(texts.select("key", "text").dropDuplicates(["key"]), "key")
-           .select("key", _words("text").alias("words"), "meetings").select("key", "words", F.explode("meetings").alias("met"))
-           .select("key", "words", "met.*").join(parts, "item"))
+           .select("key", _words("text").alias("words"), "meetings").select("key", F.inline(F.transform("meetings", _with_words_around)))
+           .join(parts, "item"))
     starts = F.transform(F.filter(F.sequence(F.lit(0), "reach"), _same_window), lambda s: F.col("place") - s)
     covered = F.flatten(F.transform(starts, lambda p: F.sequence(p, p + F.col("n") - 1)))
     found = (met.select("key", "item_id", F.explode(covered).alias("word")).groupBy("key")
@@ -104,10 +102,17 @@ def _whole_item_hits(texts: DataFrame, parts: DataFrame, n: int) -> DataFrame:
             .select("key", "item", "place", F.lit(0).alias("item_place"), F.lit(n).alias("n"), F.lit(0).alias("reach")))
 
 
+def _with_words_around(met: Column) -> Column:
+    """A meeting and the words of all windows that it may lie in, from word ``first`` on."""
+    first = F.greatest(met["place"] - met["reach"], F.lit(0))
+    length = F.least(met["place"] + met["n"], F.size("words")) - first
+    return F.struct(*[met[c].alias(c) for c in ("item", "place", "item_place", "n", "reach")], first.alias("first"),
+                    F.slice("words", first + 1, length).alias("around"))
+
+
 def _same_window(back: Column) -> Column:
     """Whether the windows that begin ``back`` words before the meeting are full and equal."""
     here, there = F.col("place") - back, F.col("item_place") - back
-    fits = ((here >= 0) & (there >= 0) & (here + F.col("n") <= F.size("words"))
-            & (there + F.col("n") <= F.size("item_words")))
-    return fits & (F.slice("words", F.greatest(here, F.lit(0)) + 1, F.col("n"))
+    fits = (here >= 0) & (there >= 0) & (there + F.col("n") <= F.size("item_words"))
+    return fits & (F.slice("around", F.greatest(here - F.col("first"), F.lit(0)) + 1, F.col("n"))
                    == F.slice("item_words", F.greatest(there, F.lit(0)) + 1, F.col("n")))

@@ -90,6 +90,15 @@ def test_benchmark_passages_match_brute_force(spark, items):
         assert (found[i].n_words, found[i].hit_words, found[i]["items"]) == (len(words), sorted(hit), sorted(ids))
 
 
+def test_a_long_text_with_a_recurring_passage(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    text = " ".join(f"{passage} x{i} y{i % 7}" for i in range(36_000))
+    docs = spark.createDataFrame([(1, text), (1, "another text of the same id " + passage)], "doc_id long, text string")
+    found = decontaminate.find_benchmark_passages(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    counts = {r.n_words: r.n_hit for r in found.selectExpr("n_words", "size(hit_words) as n_hit").collect()}
+    assert counts == {14 * 36_000: 12 * 36_000, 18: 12}
+
+
 def test_tokens_come_back_in_order(spark, docs, tmp_path):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     written = tokens.write_tokens(docs, str(tmp_path), file)
@@ -104,12 +113,13 @@ def test_tokens_come_back_in_order(spark, docs, tmp_path):
 
 
 def test_words_are_encoded_like_whole_texts():
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        encoder = tokens._Encoder(file.read())
-    odd = ["", " a", "a ", "it's 'll x' y's.", "a  b", "\0a \0b", "日本 x,\n\ny", "Ünï 12a ½ µm", "a.\nB'\n'C !!", "<|endoftext|> a", "a\tb  c",
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder, plain = tokens._Encoder(file.read()), Tokenizer.from_file(path)
+    odd = ["", " a", "a ", "it's 'll x' y's.", "a  b", "\0a \0b", "日本 x,\n\ny", "Ünï 12a ½ µm", "a.\nB'\n'C !!", "<|endoftext|> a", "a <|endoftext|> b", "x<|endoftext|>.y\n<|endoftext|>", "a\tb  c",
            "a\u00a0b, c", "«». x", "été. ².", "x\n.y\n, z", "a b\x1c c", "a\rb", "\n"]
     for text in odd + odd:
-        assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
+        assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
 
 
 def test_fingerprints_follow_what_texts_share(spark):
