@@ -32,8 +32,10 @@ from gridlabels.session import checkpointed, run_folder
 _BETWEEN = re.compile(r" (?=\S)(?<=\S )")
 # Inside a word: behind letters, or behind a single line end.
 _INSIDE = re.compile(r"(?<=[^\W\d_])(?=[^\w\s']|\n)|(?<=\S\n)(?=\S)")
-# Parts of words whose alignment a worker remembers, in about 300 MB.
-_KNOWN_PARTS = 500_000
+_INNER = "a a"
+# Words whose alignment a worker remembers, in about 100 MB, and text bytes that it splits together.
+_KNOWN_WORDS = 300_000
+_SLICE_BYTES = 1_000_000
 # Most pairs whose counts are sent to every executor.
 FREQUENT_PAIRS = 500_000
 _B_BITS = 32
@@ -41,8 +43,21 @@ _B_BITS = 32
 Batches = Iterator[pa.RecordBatch]
 
 
+class _Numbers(dict):
+    """Numbers of words, given when a word is first asked for; ``new`` holds those that nobody has looked at yet."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        self.new.append(word)
+        return number
+
+
 class _Aligner:
-    """Alignments of parts of words, made when first met and remembered."""
+    """Alignments of words, made when first met and remembered."""
 
     def __init__(self, byte_level: str, pieces: bytes) -> None:
         self.a = Tokenizer.from_str(byte_level)
@@ -59,91 +74,111 @@ class _Aligner:
         self.forget()
 
     def forget(self) -> None:
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.parts: dict[str, int] = {}
+        self.numbers, self.pair_numbers = _Numbers(), _Numbers()
         self.groups: list[str] = []
+        # tokens of A and B, groups, links; no groups where the tokens don't give the word back
         self.sizes = np.empty((0, 4), np.int64)
-        self.starts, self.pairs = np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def learn(self, words: set[str]) -> None:
-        """Align the parts of words that aren't known yet."""
-        split = {word: self._parts(" " + word) for word in words}
-        new = list(dict.fromkeys(part for parts in split.values() for part in parts if part not in self.parts))
-        if new:
-            by_a = self.a.encode_batch(new, add_special_tokens=False)
-            # B adds a space of its own; a line end keeps it away from a part that has none
-            by_b = self.b.encode([part[1:] if part[0] == " " else "\n" + part for part in new], num_threads=1, return_type="proto")
-            sizes, pairs = [], []
-            for part, a, b in zip(new, by_a, by_b, strict=True):
-                self.parts[part] = len(self.groups)
-                a_ids, pieces = a.ids, list(b.pieces) if part[0] == " " else list(b.pieces)[2:]
-                cut = self._cut(part, a_ids, a.offsets, pieces)
-                self.groups.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in cut]))
-                linked = [i << _B_BITS | j for x, y in cut for i in x for j in y]
-                sizes.append((len(a_ids), len(pieces), len(cut), len(linked)))
-                pairs.extend(linked)
-            self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
-            self.pairs = np.concatenate([self.pairs, np.array(pairs, np.int64)])
-            self.starts = np.cumsum(self.sizes[:, 3]) - self.sizes[:, 3]
-        self.words.update((word, tuple([self.parts[part] for part in parts])) for word, parts in split.items())
+        self.starts, self.links, self.pairs = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def learn(self) -> None:
+        """Align all words that have a number but no alignment yet."""
+        new, first = self.numbers.new, len(self.groups)
+        made = {}
+        for n, word in enumerate(list(new), first):
+            parts = self._parts(word)
+            if len(parts) > 1:
+                # no word has a single space between other characters, so this marks parts inside words
+                made[n] = [self.numbers[parts[0]], *[self.numbers[_INNER + part] for part in parts[1:]]]
+        whole = [n for n in range(first, first + len(new)) if n not in made]
+        texts = [new[n - first] for n in whole]
+        by_a = self.a.encode_batch([text[len(_INNER):] if text.startswith(_INNER) else " " + text for text in texts], add_special_tokens=False)
+        # B adds a space of its own; a line end keeps it away from a part that has none
+        by_b = self.b.encode(["\n" + text[len(_INNER):] if text.startswith(_INNER) else text for text in texts], num_threads=1, return_type="proto")
+        self.groups += [""] * len(new)
+        sizes, links = np.zeros((len(new), 4), np.int64), []
+        for n, text, a, b in zip(whole, texts, by_a, by_b, strict=True):
+            inner = text.startswith(_INNER)
+            pieces = b.pieces[2:] if inner else b.pieces
+            a_ids, b_ids = a.ids, [p.id for p in pieces]
+            cut = self._cut(text[len(_INNER):] if inner else " " + text, a_ids, a.offsets, b_ids, [p.end for p in pieces], -1 if inner else 1)
+            self.groups[n] = ";".join([",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in cut])
+            own = [self.pair_numbers[i << _B_BITS | j] for x, y in cut for i in x for j in y]
+            sizes[n - first] = len(a_ids), len(b_ids), len(cut), len(own)
+            links += own
+        self.sizes = np.concatenate([self.sizes, sizes])
+        starts = np.cumsum(sizes[:, 3]) - sizes[:, 3] + len(self.links)
+        self.starts, self.links = np.concatenate([self.starts, starts]), np.concatenate([self.links, np.array(links, np.int32)])
+        if made:
+            parts, ends = np.array(list(chain.from_iterable(made.values()))), np.cumsum([len(own) for own in made.values()])
+            self.sizes[list(made)] = np.add.reduceat(self.sizes[parts], np.concatenate([[0], ends[:-1]]))
+            for n, own in made.items():
+                self.groups[n] = ";".join([self.groups[part] for part in own])
+                if not all(self.groups[part] for part in own):
+                    self.groups[n], self.sizes[n] = "", 0
+            broken = self.sizes[np.repeat(list(made), [len(own) for own in made.values()]), 2] == 0
+            joined = self._links(parts[~broken])
+            own_links = self.sizes[list(made), 3]
+            self.starts[list(made)] = np.cumsum(own_links) - own_links + len(self.links)
+            self.links = np.concatenate([self.links, joined])
+        self.pairs = np.concatenate([self.pairs, np.array(self.pair_numbers.new, np.int64)])
+        self.numbers.new, self.pair_numbers.new = [], []
+
+    def _links(self, words: np.ndarray) -> np.ndarray:
+        """Pair numbers of all links of some words, in order."""
+        n = self.sizes[words, 3]
+        return self.links[np.repeat(self.starts[words] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
     def _parts(self, word: str) -> list[str]:
         """Parts of a word that neither tokenizer joins, such as letters and the marks behind them."""
-        if word[1:].isalnum() or not self.lines_stand_alone:
+        if word.isalnum() or not self.lines_stand_alone or word.startswith(_INNER):
             return [word]
         cuts = [m.start() for m in _INSIDE.finditer(word) if word[m.start() - 1:m.start() + 1] not in self.joined]
         return [word[i:j] for i, j in zip([0, *cuts], [*cuts, len(word)], strict=True)]
 
-    def _cut(self, text: str, a_ids: list[int], a_spans: list[tuple[int, int]], pieces: list) -> list[tuple[list[int], list[int]]]:
+    def _cut(self, text: str, a_ids: list[int], a_spans: list[tuple[int, int]], b_ids: list[int], b_ends: list[int],
+             shift: int) -> list[tuple[list[int], list[int]]]:
         """Groups of ids; none if the tokens of either side are not the text."""
-        raw, b_ids = text.encode(), [p.id for p in pieces]
+        raw = text.encode()
         a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
         if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
             return []
         if len(a_ids) == 1 or len(b_ids) == 1:
             return [(a_ids, b_ids)]
-        byte_at = range(len(raw) + 1) if len(raw) == len(text) else [0, *accumulate([len(c.encode()) for c in text])]
-        # a token ends where its span does, unless the next one begins inside the same character
-        a_cuts = {byte_at[end]: i for i, ((_, end), (begin, _)) in enumerate(zip(a_spans, a_spans[1:]), 1) if begin >= end}
-        # pieces of one character have empty spans but for the last; spans leave out the added space
-        shift = 1 if text[0] == " " else -1
-        ends = [-1, *[p.end for p in pieces]]
-        b_cuts = {end + shift: i for i, (before, end) in enumerate(zip(ends, ends[1:-1]), 1) if end > before}
+        # spans are in characters for A, and for B in bytes without the space that it adds
+        a_ends, b_ends = [end for _, end in a_spans], [end + shift for end in b_ends]
+        if len(raw) > len(text):
+            byte_at = [0, *accumulate([len(c.encode()) for c in text])]
+            a_ends = [byte_at[end] for end in a_ends]
+            # tokens that share a character have one end; their own bytes tell them apart
+            if len({*a_ends}) < len(a_ends):
+                a_ends = list(accumulate(map(len, a_bytes)))
+        if len({*b_ends}) < len(b_ends):
+            b_ends = list(accumulate(map(len, b_bytes)))
         groups, i, j = [], 0, 0
-        for at in [*sorted(a_cuts.keys() & b_cuts.keys()), len(raw)]:
-            to_i, to_j = (len(a_ids), len(b_ids)) if at == len(raw) else (a_cuts[at], b_cuts[at])
-            inner = [(to_i, to_j)]
-            if to_i - i > 1 and to_j - j > 1:
-                a_ends = {end: k for k, end in enumerate(accumulate(map(len, a_bytes[i:to_i])), i + 1)}
-                b_ends = {end: k for k, end in enumerate(accumulate(map(len, b_bytes[j:to_j])), j + 1)}
-                inner = [(a_ends[end], b_ends[end]) for end in sorted(a_ends.keys() & b_ends.keys())]
-            for next_i, next_j in inner:
-                groups.append((a_ids[i:next_i], b_ids[j:next_j]))
-                i, j = next_i, next_j
+        places = {end: k for k, end in enumerate(b_ends, 1)}
+        for k, end in enumerate(a_ends, 1):
+            if end in places:
+                groups.append((a_ids[i:k], b_ids[j:places[end]]))
+                i, j = k, places[end]
         return groups
 
     def align(self, texts: list[str | None]) -> list[pa.Array]:
         """Numbers of A tokens, B tokens, groups and links, the groups, and the distinct pairs with their times, of each text."""
-        if len(self.groups) > _KNOWN_PARTS or len(self.words) > 2 * _KNOWN_PARTS:
+        if len(self.groups) > _KNOWN_WORDS:
             self.forget()
-        split = [_BETWEEN.split(text) if text else [] for text in texts]
-        self.learn({word for words in split for word in words if word not in self.words})
-        numbers = [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
-        groups = [";".join(map(self.groups.__getitem__, own)) for own in numbers]
-        lengths = [len(own) for own in numbers]
-        part, text = np.array(list(chain.from_iterable(numbers)), dtype=np.int64), np.repeat(np.arange(len(texts)), lengths)
+        words = [list(map(self.numbers.__getitem__, _BETWEEN.split(text))) if text else [] for text in texts]
+        if self.numbers.new:
+            self.learn()
+        word, text = np.array(list(chain.from_iterable(words)), dtype=np.int64), np.repeat(np.arange(len(texts)), list(map(len, words)))
         whole = np.ones(len(texts), bool)
-        whole[text[self.sizes[part, 2] == 0]] = False
-        part, text = part[whole[text]], text[whole[text]]
-        sizes = self.sizes[part]
-        totals = [np.bincount(text, column, len(texts)).astype(np.int64) for column in sizes.T]
-        links = sizes[:, 3]
-        at = np.repeat(self.starts[part] - np.cumsum(links) + links, links) + np.arange(links.sum())
-        distinct, place = np.unique(self.pairs[at], return_inverse=True)
-        keys, times = np.unique(np.repeat(text, links) * max(len(distinct), 1) + place, return_counts=True)
-        ends = np.searchsorted(keys, np.arange(len(texts) + 1) * max(len(distinct), 1)).astype(np.int32)
-        return [*map(pa.array, totals), pa.array([g if w else "" for g, w in zip(groups, whole.tolist(), strict=True)], pa.string()),
-                pa.ListArray.from_arrays(ends, distinct[keys % max(len(distinct), 1)]), pa.ListArray.from_arrays(ends, times.astype(np.int32))]
+        whole[text[self.sizes[word, 2] == 0]] = False
+        groups = [";".join(map(self.groups.__getitem__, own)) if w else "" for own, w in zip(words, whole.tolist(), strict=True)]
+        word, text = word[whole[text]], text[whole[text]]
+        totals = [np.bincount(text, column, len(texts)).astype(np.int64) for column in self.sizes[word].T]
+        keys, times = np.unique(np.repeat(text, self.sizes[word, 3]) * (len(self.pairs) + 1) + self._links(word), return_counts=True)
+        ends = np.searchsorted(keys, np.arange(len(texts) + 1) * (len(self.pairs) + 1)).astype(np.int32)
+        return [*map(pa.array, totals), pa.array(groups, pa.string()), pa.ListArray.from_arrays(ends, self.pairs[keys % (len(self.pairs) + 1)]),
+                pa.ListArray.from_arrays(ends, times.astype(np.int32))]
 
 
 def _byte_characters() -> dict[int, str]:
@@ -180,7 +215,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, id_col:
     def aligned(batches: Batches) -> Batches:
         aligner = _aligner(*models.value)
         for batch in batches:
-            for low, high in slices(batch.column(1)):
+            for low, high in slices(batch.column(1), _SLICE_BYTES):
                 columns = aligner.align(batch.column(1)[low:high].to_pylist())
                 yield pa.RecordBatch.from_arrays([batch.column(0)[low:high], *columns], names=schema.names)
 
