@@ -33,8 +33,8 @@ _BETWEEN = re.compile(r" (?=\S)(?<=\S )")
 # Inside a word: behind letters, or behind a single line end.
 _INSIDE = re.compile(r"(?<=[^\W\d_])(?=[^\w\s']|\n)|(?<=\S\n)(?=\S)")
 _INNER = "a a"
-# Words whose alignment a worker remembers, in about 100 MB, and text bytes that it splits together.
-_KNOWN_WORDS = 300_000
+# Words whose alignment a worker remembers, in about 200 MB, and text bytes that it splits together.
+_KNOWN_WORDS = 600_000
 _SLICE_BYTES = 1_000_000
 # Most pairs whose counts are sent to every executor.
 FREQUENT_PAIRS = 500_000
@@ -98,9 +98,9 @@ class _Aligner:
         sizes, links = np.zeros((len(new), 4), np.int64), []
         for n, text, a, b in zip(whole, texts, by_a, by_b, strict=True):
             inner = text.startswith(_INNER)
-            pieces = b.pieces[2:] if inner else b.pieces
-            a_ids, b_ids = a.ids, [p.id for p in pieces]
-            cut = self._cut(text[len(_INNER):] if inner else " " + text, a_ids, a.offsets, b_ids, [p.end for p in pieces], -1 if inner else 1)
+            a_ids, pieces = a.ids, [(p.id, p.end) for p in b.pieces]
+            b_ids, b_ends = zip(*(pieces[2:] if inner else pieces), strict=True)
+            cut = self._cut(text[len(_INNER):] if inner else " " + text, a_ids, a.offsets, b_ids, b_ends, -1 if inner else 1)
             self.groups[n] = ";".join([",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in cut])
             own = [self.pair_numbers[i << _B_BITS | j] for x, y in cut for i in x for j in y]
             sizes[n - first] = len(a_ids), len(b_ids), len(cut), len(own)
@@ -135,8 +135,8 @@ class _Aligner:
         cuts = [m.start() for m in _INSIDE.finditer(word) if word[m.start() - 1:m.start() + 1] not in self.joined]
         return [word[i:j] for i, j in zip([0, *cuts], [*cuts, len(word)], strict=True)]
 
-    def _cut(self, text: str, a_ids: list[int], a_spans: list[tuple[int, int]], b_ids: list[int], b_ends: list[int],
-             shift: int) -> list[tuple[list[int], list[int]]]:
+    def _cut(self, text: str, a_ids: list[int], a_spans: list[tuple[int, int]], b_ids: tuple[int, ...], b_ends: tuple[int, ...],
+             shift: int) -> list[tuple[list[int], tuple[int, ...]]]:
         """Groups of ids; none if the tokens of either side are not the text."""
         raw = text.encode()
         a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
