@@ -13,10 +13,12 @@ def parse_utc(col: str | Column) -> Column:
 
     Honours a numeric offset or 'Z', accepts 'T' or a space between date and
     time, with or without fractional seconds.  Null or unparsable text gives
-    null (requires the session time zone to be UTC for offset-free text).
+    null, and so does a time without a date (requires the session time zone to
+    be UTC for offset-free text).
     """
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("timestamp")
+    # a cast alone would put today's date before a bare time
+    return F.when(F.rlike(c.cast("string"), F.lit(r"^\s*[+-]?[0-9]{4}")), c.try_cast("timestamp"))
 
 
 def hour_floor(col: str | Column) -> Column:

@@ -87,12 +87,16 @@ def explode_tile_items(payloads: DataFrame) -> DataFrame:
 
 
 def seed_tiles(routed: DataFrame) -> DataFrame:
-    """Per kubra unit: data directory from its metadata response and its seed quadkeys."""
+    """Per kubra unit: data directory from its metadata response and its seed quadkeys.
+
+    The directory is ``directory``, or ``data.directory`` where that is missing or empty (null, '',
+    false, 0, [] or {}).  A unit with neither has no rows.
+    """
     meta = (routed.where((F.col("platform") == "kubra") & (F.col("kind") == "metadata")
                          & (F.col("http_status") == 200))
             .withColumn("_v", J.parse("body")).where(J.is_object("_v")))
-    directory = F.coalesce(J.text_of(J.get("_v", "$.directory")),
-                           J.text_of(J.get("_v", "$.data.directory")))
+    named = [J.get("_v", path) for path in ("$.directory", "$.data.directory")]
+    directory = F.coalesce(*[F.when(J.truthy(v), J.text_of(v)) for v in named])
     meta = meta.withColumn("directory", directory).where(F.col("directory").isNotNull())
     firsts = first_copy(meta.select(*UNIT, "directory", "seed_quadkeys", "max_zoom", "source_order"),
                         UNIT)

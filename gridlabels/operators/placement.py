@@ -5,8 +5,14 @@ county dimension is cut into cells ``cell_width`` degrees wide and
 ``band_height`` degrees tall; each cell row lists the counties whose part
 bounding boxes cover it, with only the edges of each part that touch the
 cell's latitude band.  A record joins exactly one cell row (so the join never
-multiplies records) and the ray-casting test runs on that row's short edge
-lists.  The cell table is sized once and broadcast when it fits, which keeps
+multiplies records).
+
+Every cell is divided once more into small squares.  Where no edge touches a
+square, all its points lie in the same counties, and the cell row names them:
+most records need no further test.  The others run the ray-casting test on the
+row's short edge lists.
+
+The cell table is sized once and broadcast when it fits, which keeps
 the record side free of any shuffle; above the limit the join is a shuffle
 join whose skewed cells adaptive execution splits.
 """
@@ -19,16 +25,22 @@ from pyspark.sql import functions as F
 from gridlabels.functions import geometry as G
 from gridlabels.functions.text import fips_from_area, has_fips_prefix, trim_space
 from gridlabels.functions.timeparse import parse_utc
+from gridlabels.session import checkpointed
 
 RECORD_COLUMNS = ["pass_id", "utility_id", "observed_at", "customers_out", "latitude",
                   "longitude", "area_name", "source_platform", "raw_id"]
 
 DEFAULT_CELL_WIDTH = 1.0
 DEFAULT_BAND_HEIGHT = 0.25
-# Largest cell table (estimated bytes) that is broadcast to every executor.
-DEFAULT_BROADCAST_LIMIT = 512 * 1024 * 1024
+# Squares across and up a cell; powers of two, so that squares and cells never disagree on a point.
+SQUARES_ACROSS, SQUARES_UP = 16, 4
+# Largest cell table (estimated bytes) that is broadcast to every executor: a part of the
+# driver's heap, which holds the table several times while it is sent.
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+_HEAP_PARTS = 16
 _BYTES_PER_EDGE = 48
 _BYTES_PER_COUNTY_IN_CELL = 96
+_BYTES_PER_SQUARE = 40
 
 
 def is_located(lat: str = "latitude", lon: str = "longitude") -> Column:
@@ -73,6 +85,46 @@ def county_cells(counties: DataFrame, cell_width: float = DEFAULT_CELL_WIDTH,
         F.collect_list(F.struct("fips", "parts")).alias("counties"))
 
 
+def _square(x: Column, y: Column, cell_width: float, band_height: float) -> tuple[Column, Column]:
+    """Column and row of the square that holds a point, counted over the whole map."""
+    return F.floor(x / (cell_width / SQUARES_ACROSS)), F.floor(y / (band_height / SQUARES_UP))
+
+
+def with_squares(cells: DataFrame, cell_width: float = DEFAULT_CELL_WIDTH, band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
+    """Add ``squares`` to a cell table: for each square without edges, the counties around it.
+
+    The array goes row by row from the lower left.  A square that an edge may touch is null.
+    """
+    edges = (cells.select("cx", "cy", F.explode("counties.parts").alias("parts")).select("cx", "cy", F.explode("parts").alias("p"))
+             .select("cx", "cy", F.explode(F.concat(F.array("p.outer"), "p.holes")).alias("ring")).select("cx", "cy", F.inline("ring")))
+    # an edge may touch every square between those of its ends
+    (x1, y1), (x2, y2) = (_square(F.col(x), F.col(y), cell_width, band_height) for x, y in (("x1", "y1"), ("x2", "y2")))
+    left, low = F.col("cx") * SQUARES_ACROSS, F.col("cy") * SQUARES_UP
+
+    def between(a: Column, b: Column, first: Column, n: int) -> Column:
+        start, end = F.greatest(F.least(a, b) - first, F.lit(0)), F.least(F.greatest(a, b) - first, F.lit(n - 1))
+        return F.when(start <= end, F.sequence(start, end))
+
+    touched = (edges.select("cx", "cy", between(x1, x2, left, SQUARES_ACROSS).alias("across"), between(y1, y2, low, SQUARES_UP).alias("up"))
+               .select("cx", "cy", F.explode("across").alias("i"), "up").select("cx", "cy", "i", F.explode("up").alias("j")).distinct()
+               .groupBy("cx", "cy").agg(F.collect_set((F.col("j") * SQUARES_ACROSS + F.col("i")).cast("int")).alias("touched")))
+    every = F.sequence(F.lit(0), F.lit(SQUARES_ACROSS * SQUARES_UP - 1))
+    free = F.array_except(every, F.coalesce("touched", F.array().cast("array<int>")))
+    middles = (cells.join(touched, ["cx", "cy"], "left").select("cx", "cy", "counties", F.explode(free).alias("k"))
+               .withColumn(G.PX, (left + F.col("k") % SQUARES_ACROSS + 0.5) * (cell_width / SQUARES_ACROSS))
+               .withColumn(G.PY, (low + F.floor(F.col("k") / SQUARES_ACROSS) + 0.5) * (band_height / SQUARES_UP)))
+    known = (middles.select("cx", "cy", "k", F.expr(G.containing_counties_sql("counties")).alias("around"))
+             .groupBy("cx", "cy").agg(F.map_from_entries(F.collect_list(F.struct("k", "around"))).alias("known")))
+    squares = F.transform(every, lambda k: F.try_element_at("known", k)).alias("squares")
+    return cells.join(known, ["cx", "cy"], "left").select(*cells.columns, squares)
+
+
+def broadcast_limit(records: DataFrame) -> int:
+    """Bytes of a cell table that the driver can send."""
+    heap = records.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return min(MAX_BROADCAST_BYTES, heap // _HEAP_PARTS)
+
+
 def cell_table_bytes(cells: DataFrame) -> int:
     """Estimated in-memory size of a cell table (one small aggregate)."""
     row = cells.select(
@@ -83,24 +135,23 @@ def cell_table_bytes(cells: DataFrame) -> int:
                 p["holes"], F.lit(0).cast("bigint"), lambda b, h: b + F.size(h)))).alias("e"),
     ).agg(F.count("*").alias("cells"), F.sum("n").alias("entries"), F.sum("e").alias("edges")).first()
     cells_n, entries, edges = (row["cells"] or 0), (row["entries"] or 0), (row["edges"] or 0)
-    return 32 * cells_n + _BYTES_PER_COUNTY_IN_CELL * entries + _BYTES_PER_EDGE * edges
+    return (32 + _BYTES_PER_SQUARE * SQUARES_ACROSS * SQUARES_UP) * cells_n + _BYTES_PER_COUNTY_IN_CELL * entries + _BYTES_PER_EDGE * edges
 
 
 def with_point_matches(records: DataFrame, counties: DataFrame,
                        cell_width: float = DEFAULT_CELL_WIDTH,
                        band_height: float = DEFAULT_BAND_HEIGHT,
-                       broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                       max_broadcast: int | None = None) -> DataFrame:
     """Add ``point_fips``: counties strictly containing the record's point.
 
     Null for records without a usable point or with a county code; an empty list
     for points in no county.  One output row per input row.
     """
     W, H = float(cell_width), float(band_height)
-    # Built once per call: kept in memory for the size check and the join (it
-    # is rebuilt from the county table if an executor holding it is lost).
-    cells = county_cells(counties, W, H).persist()
+    # stored once for the size check and the join
+    cells = checkpointed(with_squares(checkpointed(county_cells(counties, W, H)), W, H))
     no_cell = F.lit(None).cast("bigint")
-    if cell_table_bytes(cells) <= broadcast_limit:
+    if cell_table_bytes(cells) <= (broadcast_limit(records) if max_broadcast is None else max_broadcast):
         cells = F.broadcast(cells)
     else:
         # far outside any county: spreads records without a point over the shuffle
@@ -114,11 +165,13 @@ def with_point_matches(records: DataFrame, counties: DataFrame,
            .withColumn("_cy", F.when(finite, F.floor(F.col(G.PY) / H))))
     cells = cells.withColumnRenamed("cx", "_cx").withColumnRenamed("cy", "_cy")
     joined = pts.join(cells, on=["_cx", "_cy"], how="left")
-    matches = F.expr(G.containing_counties_sql("counties"))
+    across, up = _square(F.col(G.PX), F.col(G.PY), W, H)
+    square = F.pmod(up, F.lit(SQUARES_UP)) * SQUARES_ACROSS + F.pmod(across, F.lit(SQUARES_ACROSS))
+    matches = F.coalesce(F.get("squares", F.when(finite, square).cast("int")), F.expr(G.containing_counties_sql("counties")))
     return (joined
             .withColumn("point_fips", F.when(F.col(G.PX).isNotNull(),
                                              F.coalesce(matches, F.array().cast("array<string>"))))
-            .drop("_cx", "_cy", "counties", G.PX, G.PY))
+            .drop("_cx", "_cy", "counties", "squares", G.PX, G.PY))
 
 
 def place_by_fips(records: DataFrame) -> DataFrame:

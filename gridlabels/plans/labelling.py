@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlabels.operators import labels as L
 from gridlabels.operators import placement as P
 from gridlabels.session import run_folder
-from gridlabels.sources import labelstore, snapshots
+from gridlabels.sources import labelstore, peakstore, snapshots
 from gridlabels.sources.counties import read_counties
 from gridlabels.sources.tables import load
 
@@ -183,24 +183,18 @@ def relabel_late_dates(spark: SparkSession, root: str, cutoff: str | None = None
                        out: str | None = None) -> DataFrame:
     """Repair stored labels after late records by recomputing only the affected dates.
 
-    The store starts as the labels of passes up to ``cutoff`` (default: the
-    median distinct pass id).  Rows of later passes mark the UTC dates they
-    touch; labels for those whole dates are recomputed from all rows and
-    replace the stored dates, leaving every other date as it was.
+    The store starts with the peaks and labels of passes up to ``cutoff`` (default: the
+    median distinct pass id).  Rows of later passes are then placed and added to the stored
+    peaks, and the labels of the UTC dates they touch follow from those; every other date
+    stays as it was.
     """
-    out = out or run_folder(spark, "labels")
-    records = records_of(spark, root)
-    counties = counties_of(spark, root)
+    out = (out or run_folder(spark, "labels")).rstrip("/")
+    records, counties = records_of(spark, root), counties_of(spark, root)
     if cutoff is None:
         cutoff = median_pass_id(records)
-    early = records.where(F.col("pass_id") <= F.lit(cutoff))
-    labelstore.write_labels(L.county_hour_labels(P.place_records(early, counties)), out)
-    late_dates = (records.where(F.col("pass_id") > F.lit(cutoff))
-                  .select(F.to_date(snapshots.parse_utc("observed_at")).alias("d"))
-                  .where(F.col("d").isNotNull()).distinct())
-    dated = records.withColumn("d", F.to_date(snapshots.parse_utc("observed_at")))
-    affected = dated.join(late_dates, "d", "left_semi").drop("d")
-    labelstore.replace_label_dates(L.county_hour_labels(P.place_records(affected, counties)), out)
+    labelstore.write_labels(spark.createDataFrame([], labelstore.LABEL_SCHEMA), out)
+    for part in (F.col("pass_id") <= F.lit(cutoff), F.col("pass_id") > F.lit(cutoff)):
+        peakstore.update_labels(records.where(part), counties, f"{out}_peaks", out)
     return labelstore.read_labels(spark, out)
 
 

@@ -3,7 +3,8 @@ import json
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from gridlabels.functions import jsonvalues as J
@@ -23,6 +24,12 @@ def test_registry_file(spark, tmp_path):
     assert (b.utility_id, b.enabled, b.config) == ("B", None, None)
     path.write_text("[]")
     assert read_registry_json(spark, str(path)).count() == 0
+    path.write_text(json.dumps(entry) + '\n\n{"utility_id": "B"}\r\n{"utility_id": "C", "enabled": false}')
+    assert [r.utility_id for r in read_registry_json(spark, str(path)).collect()] == [" A ", "B", "C"]
+    for broken in ('{"utility_id": "A"}\n{"utility_id": "B"\n{"utility_id": "C"}', '[{"utility_id": "A"}, {"utility', '{"utility_id": "A", "enabled": "often"}'):
+        path.write_text(broken)
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            read_registry_json(spark, str(path)).collect()
     with pytest.raises(AnalysisException):
         read_registry_json(spark, str(tmp_path / "missing.json"))
 
