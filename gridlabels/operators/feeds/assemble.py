@@ -44,9 +44,10 @@ def assemble(payloads: DataFrame, registry: DataFrame, county_index: DataFrame,
     items = checkpointed(tiles.landed_items(routed))
     kept = checkpointed(tiles.kept_tile_items(items, tiles.tile_walk(routed, items)))
     chain = features.page_chain(routed)
+    read = features.read_features(routed, chain)
     resolved = countyfeed.resolve(countyfeed.feed_rows(routed), county_index)
 
-    parts = [tiles.tile_records(kept), features.feature_records(chain),
+    parts = [tiles.tile_records(kept), features.feature_records(read),
              countyfeed.county_feed_records(resolved)]
     parts += [fn(routed.where(F.col("platform") == name)) for name, fn in feeds.items()]
     records = parts[0].select(*RECORD_COLUMNS)
@@ -54,7 +55,7 @@ def assemble(payloads: DataFrame, registry: DataFrame, county_index: DataFrame,
         records = records.unionByName(p.select(*RECORD_COLUMNS))
 
     errors = (tiles.tile_unit_errors(kept)
-              .unionByName(features.feature_unit_errors(chain))
+              .unionByName(features.feature_unit_errors(read, chain))
               .unionByName(countyfeed.feed_unit_errors(routed)))
     present = routed.groupBy(*UNIT).agg(
         F.first("platform").alias("platform"), F.first("config_ok").alias("config_ok"),

@@ -22,21 +22,23 @@ UNIT = ["pass_id", "utility_id"]
 DEFAULT_PAGE_SIZE = 2000
 
 
-def page_chain(routed: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Every landed page of arcgis units with chain flags: read, open, next_offset."""
-    pages = routed.where((F.col("platform") == "arcgis") & (F.col("kind") == "page")
-                         & F.col("page_offset").isNotNull() & (F.col("page_offset") >= 0)
+def landed_pages(routed: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Landed pages of arcgis units at offsets that the chain can read, with their parsed features."""
+    return (routed.where((F.col("platform") == "arcgis") & (F.col("kind") == "page") & (F.col("page_offset") >= 0)
                          & (F.col("page_offset") % page_size == 0))
-    keep = [*UNIT, "page_offset", "http_status", "body", "observed_at", "customers_field",
-            "area_field", "id_field", "source_order"]
-    pages = first_copy(pages.select(*keep), UNIT + ["page_offset"])
-    v = J.parse("body")
-    pages = (pages.withColumn("_v", v)
-             .withColumn("readable", (F.col("http_status") == 200) & J.is_object("_v"))
-             .withColumn("features", J.as_list("_v", "$.features"))
-             .withColumn("continues", F.col("readable") & F.coalesce(F.size("features") > 0, F.lit(False))
-                         & J.truthy(J.get("_v", "$.exceededTransferLimit")))
-             .withColumn("k", (F.col("page_offset") / page_size).cast("bigint")))
+            .withColumn("_v", J.parse("body")).withColumn("features", J.as_list("_v", "$.features")))
+
+
+def page_chain(routed: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Every landed page of arcgis units with chain flags: read, open, next_offset.
+
+    A few flags of each page decide the chain; bodies and features stay where they are.
+    """
+    readable = (F.col("http_status") == 200) & J.is_object("_v")
+    continues = readable & F.coalesce(F.size("features") > 0, F.lit(False)) & J.truthy(J.get("_v", "$.exceededTransferLimit"))
+    flags = landed_pages(routed, page_size).select(*UNIT, "page_offset", "source_order", readable.alias("readable"), continues.alias("continues"))
+    pages = first_copy(flags.withColumn("page_order", F.col("source_order")), UNIT + ["page_offset"])
+    pages = pages.withColumn("k", (F.col("page_offset") / page_size).cast("bigint"))
     order = Window.partitionBy(*UNIT).orderBy("k")
     unit = Window.partitionBy(*UNIT)
     pages = pages.withColumn("contiguous", (F.row_number().over(order) - 1) == F.col("k"))
@@ -57,11 +59,17 @@ def select_feature_pages(chain: DataFrame) -> DataFrame:
                                       "next_offset")
 
 
-def feature_records(chain: DataFrame) -> DataFrame:
-    """One outage record per feature of read pages of closed chains."""
-    read = chain.where(F.col("read") & ~F.col("open"))
-    feats = read.select(*UNIT, "observed_at", "customers_field", "area_field", "id_field",
-                        F.explode("features").alias("f"))
+def read_features(routed: DataFrame, chain: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Features ``f`` of the pages that closed chains read."""
+    read = chain.where(F.col("read") & ~F.col("open")).select(*UNIT, "page_offset", F.col("page_order").alias("source_order"))
+    features = landed_pages(routed, page_size).select(*UNIT, "page_offset", "source_order", "observed_at", "customers_field", "area_field", "id_field",
+                                                      F.explode("features").alias("f"))
+    return features.join(read, [*UNIT, "page_offset", "source_order"], "left_semi")
+
+
+def feature_records(features: DataFrame) -> DataFrame:
+    """One outage record per feature with a usable count, of those that ``read_features`` gives."""
+    feats = features
     attrs = J.as_map("f", "$.attributes")
     feats = feats.withColumn("_a", attrs)
     count = count_from_variant(F.try_element_at("_a", F.col("customers_field")))
@@ -77,11 +85,8 @@ def feature_records(chain: DataFrame) -> DataFrame:
                     .alias("raw_id")))
 
 
-def feature_unit_errors(chain: DataFrame) -> DataFrame:
+def feature_unit_errors(features: DataFrame, chain: DataFrame) -> DataFrame:
     """Units that fail: the chain is open, or a read feature is not an object."""
     opened = chain.where("open").select(*UNIT).distinct().withColumn("reason", F.lit("open_page_chain"))
-    bad = (chain.where(F.col("read") & ~F.col("open"))
-           .select(*UNIT, F.explode("features").alias("f"))
-           .where(~J.is_object("f")).select(*UNIT).distinct()
-           .withColumn("reason", F.lit("bad_feature")))
+    bad = features.where(~J.is_object("f")).select(*UNIT).distinct().withColumn("reason", F.lit("bad_feature"))
     return opened.unionByName(bad).groupBy(*UNIT).agg(F.min("reason").alias("reason"))

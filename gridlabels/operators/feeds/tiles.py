@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridlabels.functions import jsonvalues as J
 from gridlabels.functions.numbers import count_from_variant, is_infinite_variant
-from gridlabels.functions.polyline import first_vertex, running_sums, vertex_scale
+from gridlabels.functions.polyline import first_vertex, vertices
 from gridlabels.operators.common import first_copy
 
 UNIT = ["pass_id", "utility_id"]
@@ -162,14 +162,9 @@ def geometry_text(element: Column) -> Column:
 
 def decode_geometries(items: DataFrame, precision: int = 5) -> DataFrame:
     """Every vertex of every decodable item point geometry (lat, lon)."""
-    sums = items.select(*UNIT, "quadkey", F.col("pos").alias("item_pos"),
-                        running_sums(geometry_text(F.col("element"))).alias("_s"))
-    exploded = sums.where(F.col("_s").isNotNull()).select(
-        *UNIT, "quadkey", "item_pos", "_s", F.posexplode("_s").alias("_i", "_v"))
-    scale = vertex_scale(precision)
-    return exploded.where(F.col("_i") % 2 == 0).select(
-        *UNIT, "quadkey", F.col("item_pos").cast("int"), (F.col("_i") / 2).cast("int").alias("pos"),
-        (F.col("_v") / scale).alias("lat"), (F.get("_s", F.col("_i") + 1) / scale).alias("lon"))
+    line = vertices(geometry_text(F.col("element")), precision)
+    found = items.select(*UNIT, "quadkey", F.col("pos").cast("int").alias("item_pos"), F.posexplode(line).alias("pos", "_p"))
+    return found.select(*UNIT, "quadkey", "item_pos", "pos", "_p.lat", "_p.lon")
 
 
 def chosen_count(desc: Column) -> Column:

@@ -87,3 +87,21 @@ def write_snapshot(spark: SparkSession, root: str, out: str | None = None) -> Da
     counts = stored.groupBy("pass_id").agg(F.count(F.lit(1)).alias("stored"))
     return (stored_passes.join(counts, "pass_id", "left")
             .select("pass_id", "pass_ts", F.coalesce("stored", F.lit(0)).cast("bigint").alias("n_rows")))
+
+
+def compact_snapshot_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Pack the files of all stored passes day by day, write the last pass again and report each day.
+
+    ``n_files`` counts the files that readers take a day's records from.
+    """
+    out = out or run_folder(spark, "snapshots")
+    records, passes = load(spark, root, "outage_records"), load(spark, root, "collect_log").select("pass_id", "pass_ts")
+    snapshots.write_snapshot(records, passes, out)
+    snapshots.pack_snapshots(spark, out)
+    last = F.col("pass_id") == F.lit(records.agg(F.max("pass_id")).first()[0])
+    snapshots.write_snapshot(records.where(last), passes.where(last), out)
+    stored, listed = snapshots.read_snapshot_store(spark, out, with_file=True)
+    day = F.substring("pass_id", 1, 8).alias("pass_day")
+    held = stored.groupBy(day).agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("file").alias("n_files"))
+    return (listed.groupBy(day).agg(F.count(F.lit(1)).alias("n_passes"), F.count_if(F.col("n_rows") == 0).alias("n_empty"))
+            .join(held, "pass_day", "left").na.fill(0, ["n_rows", "n_files"]))

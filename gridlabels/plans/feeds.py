@@ -82,7 +82,8 @@ def select_feature_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_feature_outages(spark: SparkSession, root: str) -> DataFrame:
     """Outage records from features of closed page chains."""
-    return features.feature_records(features.page_chain(routed_of(spark, root)))
+    routed = routed_of(spark, root)
+    return features.feature_records(features.read_features(routed, features.page_chain(routed)))
 
 
 def resolved_feed_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ def read_registry_json(spark: SparkSession, path: str) -> DataFrame:
     one folder may differ.  Missing keys are null and unknown keys are ignored.  A file that is
     missing, is not valid JSON or holds a value of the wrong type is an error, so no entry gets lost.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     strict = {"mode": "FAILFAST"}
     lines = F.filter(F.split("value", r"\r?\n"), lambda line: F.trim(line) != "")
     # lines are put in brackets one by one, so that a broken one can't hide behind another

@@ -3,13 +3,16 @@
 Records are stored under ``obs_date=<pass date>/pass_id=<stamp>`` with dynamic
 partition overwrite, so writing a pass again replaces exactly that pass.  A
 separate ``passes`` table records every pass, empty ones included, because
-cadence audits must count passes that found no outages.
+cadence audits must count passes that found no outages.  ``pack_snapshots`` brings
+the files of a day's passes together.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.fs
@@ -32,6 +35,7 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("raw_id", T.StringType()),
 ])
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
+_STORED_SCHEMA = T.StructType([*RECORD_SCHEMA.fields, T.StructField("obs_date", T.DateType())])
 
 # Name of a snapshot file: 'snapshot_' + UTC stamp yyyyMMdd'T'HHmmss'Z' + '.parquet'.
 SNAPSHOT_NAME = r"^snapshot_([0-9]{8}T[0-9]{6}Z)\.parquet\z"
@@ -139,7 +143,8 @@ def write_snapshot(records: DataFrame, passes: DataFrame, path: str) -> None:
 
     ``records`` has the record columns with ``pass_id``; ``passes`` has
     ``pass_id, pass_ts``.  Records of a pass missing from ``passes`` still get
-    a pass row, with null pass_ts.
+    a pass row, with null pass_ts.  A pass row also names the write it comes from and the
+    first and last observation of its records.
     """
     typed = records.select(
         "pass_id", "utility_id", parse_utc(F.col("observed_at").cast("string")).alias("observed_at")
@@ -152,22 +157,112 @@ def write_snapshot(records: DataFrame, passes: DataFrame, path: str) -> None:
     (typed.withColumn("obs_date", stamp_date).hint("rebalance", "pass_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("obs_date", "pass_id").parquet(f"{path}/records"))
-    counts = typed.groupBy("pass_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = typed.groupBy("pass_id").agg(F.count(F.lit(1)).alias("n_rows"), F.min("observed_at").alias("first_observed"),
+                                          F.max("observed_at").alias("last_observed"))
     known = passes.groupBy("pass_id").agg(F.max("pass_ts").alias("pass_ts"))
     pass_rows = (known.join(counts, "pass_id", "full")
-                 .select("pass_id", "pass_ts", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+                 .select("pass_id", "pass_ts", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "first_observed", "last_observed",
+                         F.lit(uuid.uuid4().hex).alias("write_id"))
                  .withColumn("obs_date", stamp_date))
     (pass_rows.hint("rebalance", "pass_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("obs_date", "pass_id").parquet(f"{path}/passes"))
 
 
-def read_snapshot_store(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """(records, passes) of a snapshot store written by ``write_snapshot``."""
-    stored = spark.read.schema(RECORD_SCHEMA).parquet(f"{path}/records").select(*RECORD_COLUMNS)
-    passes = spark.read.parquet(f"{path}/passes").drop("obs_date")
+_PASS_SCHEMA = ("pass_id string, pass_ts timestamp, n_rows bigint, first_observed timestamp, last_observed timestamp, "
+                "write_id string, obs_date date")
+
+
+def read_snapshot_store(spark: SparkSession, path: str, start=None, end=None, with_file: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(records, passes) of a snapshot store written by ``write_snapshot``.
+
+    ``with_file`` adds the column ``file``, the path of the file that holds the record.
+
+    With ``start`` or ``end`` the records are those observed within the bounds, as in
+    ``filter_window``.  Only the dates whose passes hold such records are read, also where a record
+    was observed on another day than its pass.
+    """
+    passes = spark.read.schema(_PASS_SCHEMA).parquet(f"{path}/passes")
     # a pass that was written again without records still has its old files
-    emptied = passes.where("n_rows = 0").select("pass_id")
-    return stored.join(emptied, "pass_id", "left_anti"), passes
+    held, dates = passes.where("n_rows > 0"), None
+    bounded = start is not None or end is not None
+    if bounded:
+        if start is not None:
+            held = held.where(F.col("last_observed") >= bound_literal(start))
+        if end is not None:
+            held = held.where(F.col("first_observed") <= bound_literal(end))
+        dates = [r.obs_date for r in held.select("obs_date").distinct().collect()]
+    packed, loose = _packed_passes(spark, path, held)
+    parts = []
+    for folder, those in ((f"{path}/records", loose), *packed):
+        rows = _stored_rows(spark, folder, those, dates)
+        parts.append(rows.select(*RECORD_COLUMNS, *["file"] * with_file))
+    records = reduce(DataFrame.unionByName, parts)
+    if bounded:
+        records = records.where(observed_within("observed_at", start, end))
+    return records, passes.select("pass_id", "pass_ts", "n_rows")
+
+
+def _stored_rows(spark: SparkSession, folder: str, passes: DataFrame, dates: list | None) -> DataFrame:
+    """Rows of some passes in a folder; with ``dates`` only those partitions are read."""
+    rows = spark.read.schema(_STORED_SCHEMA).parquet(folder).withColumn("file", F.col("_metadata.file_path"))
+    if dates is not None:
+        rows = rows.where(F.col("obs_date").isin(dates))
+    return rows.join(passes.select("obs_date", "pass_id"), ["obs_date", "pass_id"], "left_semi")
+
+
+def _packed_passes(spark: SparkSession, path: str, passes: DataFrame) -> tuple[list[tuple[str, DataFrame]], DataFrame]:
+    """Packed folders with those of ``passes`` to be read from them, and the passes to be read from files of their own.
+
+    A pass that was written again after packing has another write id and files of its own.
+    """
+    latest = _latest_packing(spark, path)
+    if latest is None:
+        return [], passes
+    manifest = spark.read.schema("pass_id string, write_id string, folder string").parquet(f"{path}/packings/{latest}")
+    folders = sorted(r.folder for r in manifest.select("folder").distinct().collect())
+    listed = [(f"{path}/packed/{f}", passes.join(manifest.where(F.col("folder") == f), ["pass_id", "write_id"], "left_semi")) for f in folders]
+    return listed, passes.join(manifest, ["pass_id", "write_id"], "left_anti")
+
+
+def _latest_packing(spark: SparkSession, path: str) -> str | None:
+    """Name of the last finished packing."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/packings")
+    store = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(root):
+        return None
+    finished = [s.getPath().getName() for s in store.listStatus(root) if store.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    return max(finished, default=None)
+
+
+def pack_snapshots(spark: SparkSession, path: str, max_file_rows: int = 8_000_000) -> int:
+    """Pack the passes that have files of their own into few files a day.  Returns how many passes were packed.
+
+    Packed files are new ones beside the old.  A list of the packed passes, written last, makes
+    readers use them: before it they see the store as it was, afterwards as it is, and a packing
+    that breaks off changes nothing.  Passes stay replaceable: one that is written again counts
+    instead of its packed rows.  Days that gain passes are packed again as a whole.
+    """
+    passes = spark.read.schema(_PASS_SCHEMA).parquet(f"{path}/passes").where("n_rows > 0")
+    _, loose = _packed_passes(spark, path, passes)
+    days = [r.obs_date for r in loose.select("obs_date").distinct().collect()]
+    if not days:
+        return 0
+    latest, number = _latest_packing(spark, path), loose.count()
+    name = f"{int(latest or 0) + 1:08d}"
+    touched = passes.where(F.col("obs_date").isin(days))
+    packed, own = _packed_passes(spark, path, touched)
+    rows = reduce(DataFrame.unionByName, [_stored_rows(spark, folder, those, days) for folder, those in ((f"{path}/records", own), *packed)])
+    files = touched.groupBy("obs_date").agg(F.ceil(F.sum("n_rows") / max_file_rows).alias("files"))
+    part = F.pmod(F.xxhash64("pass_id", "utility_id", "raw_id"), "files")
+    folder = f"{name}-{uuid.uuid4().hex}"
+    (rows.drop("file").join(F.broadcast(files), "obs_date").repartition("obs_date", part).drop("files").sortWithinPartitions("obs_date", "pass_id")
+     .write.partitionBy("obs_date").parquet(f"{path}/packed/{folder}"))
+    manifest = touched.select("pass_id", "write_id", F.lit(folder).alias("folder"))
+    if latest is not None:
+        old = spark.read.schema("pass_id string, write_id string, folder string").parquet(f"{path}/packings/{latest}")
+        manifest = manifest.unionByName(old.join(touched, "pass_id", "left_anti"))
+    manifest.coalesce(1).write.parquet(f"{path}/packings/{name}")
+    return number
 
 
 def write_by_utility(records: DataFrame, path: str, replaced: DataFrame | None = None) -> None:

@@ -122,12 +122,13 @@ def test_page_chain_and_features(spark):
                          ("p1", "AG", "page", None, 4000, 200, more),
                          ("p1", "OP", "page", None, 0, 200, more),
                          ("p1", "OP", "page", None, 2000, 500, "<html>busy</html>")])
-    chain = features.page_chain(routing.route_feeds(p, reg))
+    routed = routing.route_feeds(p, reg)
+    chain = features.page_chain(routed)
     got = sorted((r.utility_id, r.page_offset, r.open, r.next_offset)
                  for r in features.select_feature_pages(chain).collect())
     assert got == [("AG", 0, False, None), ("AG", 2000, False, None), ("OP", 0, True, 2000)]
     recs = sorted((r.raw_id, r.customers_out, r.latitude, r.longitude)
-                  for r in features.feature_records(chain).collect())
+                  for r in features.feature_records(features.read_features(routed, chain)).collect())
     assert recs == [("1", 12, 35.5, -99.5), ("2", 8, None, None), ("9", 1, None, None)]
 
 

@@ -47,7 +47,7 @@ def test_late_records_change_only_their_dates(spark, tmp_path):
     assert rows(peakstore.read_peaks(spark, peaks)) == before
     assert spark.read.schema(peakstore.PEAK_SCHEMA).parquet(peaks).where("block_date = '2026-08-01'").count() == 2
     plan = peakstore.read_peaks(spark, peaks, [dt.date(2026, 8, 1)])._jdf.queryExecution().toString()
-    assert "PartitionFilters: [block_date" in plan
+    assert "block_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
 def test_relabelled_dates_equal_a_rebuild(spark):

@@ -1,8 +1,11 @@
+import json
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridlabels.functions.polyline import first_vertex, running_sums
+from gridlabels.operators.feeds.tiles import decode_geometries
 
 
 def encode(points, precision=5):
@@ -42,3 +45,11 @@ def test_round_trip(spark, pts):
     df = spark.createDataFrame([(encode(points),)], "s string")
     sums = df.select(running_sums("s")).first()[0]
     assert [(sums[i] / 1e5, sums[i + 1] / 1e5) for i in range(0, len(sums), 2)] == points
+
+
+def test_long_lines_decode_whole(spark):
+    points = [((i * 7919) % 9_000_000 / 1e5, -(i * 104_729 % 18_000_000) / 1e5) for i in range(100_000)]
+    element = json.dumps({"geom": {"p": encode(points)}})
+    items = spark.createDataFrame([("p", "u", "0", 0, element)], "pass_id string, utility_id string, quadkey string, pos int, body string")
+    found = decode_geometries(items.withColumn("element", F.parse_json("body"))).collect()
+    assert [(r.lat, r.lon) for r in sorted(found, key=lambda r: r.pos)] == points

@@ -7,6 +7,7 @@ import tempfile
 from datetime import datetime
 
 from gridlabels.sources import export, snapshots
+from tests.conftest import rows
 
 RECORD_DDL = ("pass_id string, utility_id string, observed_at string, customers_out bigint, "
               "latitude double, longitude double, area_name string, source_platform string, "
@@ -33,11 +34,44 @@ def test_rewriting_a_pass_replaces_it(spark):
                    ("20260901T120000Z", datetime(2026, 9, 1, 12), 0)]
 
 
+def test_packed_store_reads_the_same(spark, tmp_path):
+    out = str(tmp_path)
+    stamps = [f"202609{day:02d}T{hour:02d}0000Z" for day in (1, 2) for hour in range(5)]
+    # every pass brings a record of its own time and one that was observed two days before
+    made = [(s, u, f"2026-{'09-' + s[6:8] if u == 'now' else '08-3' + str(int(s[7]) - 1)}T{s[9:11]}:00:00+00:00", i, None, None, None, "kubra", str(i))
+            for i, s in enumerate(stamps) for u in ("now", "late")]
+    records = spark.createDataFrame(made, RECORD_DDL)
+    passes = spark.createDataFrame([(s, None) for s in stamps + ["20260903T000000Z"]], "pass_id string, pass_ts timestamp")
+    snapshots.write_snapshot(records, passes, out)
+
+    def stored(**window):
+        return rows(snapshots.read_snapshot_store(spark, out, **window)[0])
+
+    before, files = stored(), lambda: snapshots.read_snapshot_store(spark, out, with_file=True)[0].select("file").distinct().count()
+    assert len(before) == 20 and files() == 10
+    window = {"start": "2026-08-30", "end": "2026-08-30 23:59:59"}
+    early = stored(**window)
+    assert len(early) == 5
+    assert snapshots.pack_snapshots(spark, out) == 10 and snapshots.pack_snapshots(spark, out) == 0
+    assert stored() == before and stored(**window) == early and files() == 2
+
+    again = records.where(f"pass_id = '{stamps[0]}' AND utility_id = 'now'")
+    snapshots.write_snapshot(again, passes.where(f"pass_id = '{stamps[0]}'"), out)
+    snapshots.write_snapshot(again.where("false"), passes.where(f"pass_id = '{stamps[1]}'"), out)
+    expected = [r for r in before if r[0] not in stamps[:2] or (r[0] == stamps[0] and r[1] == "now")]
+    assert stored() == expected and files() == 3
+    # a packing that broke off has no list
+    (tmp_path / "packings" / "00000002").mkdir()
+    assert stored() == expected
+    plan = snapshots.read_snapshot_store(spark, out, **window)[0]._jdf.queryExecution().executedPlan().toString()
+    assert "obs_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_csv_report_round_trip(spark):
     out = tempfile.mkdtemp(prefix="gridlabels-csv-") + "/report"
-    rows = [(2, "B2", 'Power "North", Inc.', " spaced "), (1, "A1", "Line\nbreak", None),
+    lines = [(2, "B2", 'Power "North", Inc.', " spaced "), (1, "A1", "Line\nbreak", None),
             (3, "C3", "", "x,y")]
-    df = spark.createDataFrame(rows, "rank int, utility_id string, utility_name string, note string")
+    df = spark.createDataFrame(lines, "rank int, utility_id string, utility_name string, note string")
     export.export_csv(df, out, ["rank"])
     back = export.read_csv_text(spark, out).orderBy("line_no").collect()
     assert [(r.line_no, r["rank"], r.utility_id, r.utility_name, r.note) for r in back] == [
