@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridlabels.functions import jsonvalues as J
 from gridlabels.plans import triage
 from gridlabels.session import use_utc
+from gridlabels.sources.counties import read_county_geojson
 from gridlabels.sources.registry import read_registry_json
 from gridlabels.sources.snapshots import RECORD_SCHEMA, read_by_utility, read_snapshot_folder, write_by_utility
 from tests.conftest import data_root, rows
@@ -34,6 +35,21 @@ def test_registry_file(spark, tmp_path):
         read_registry_json(spark, str(tmp_path / "missing.json"))
 
 
+def test_county_boundaries_from_geojson(spark, tmp_path):
+    square = lambda x: [[x, 0.5], [x + 1, 0.5], [x + 1, 1.5], [x, 0.5]]
+    path = tmp_path / "counties.geojson"
+    made = [{"properties": {"GEOID": 1001, "STATEFP": "1", "NAME": "Añb"}, "geometry": {"type": "Polygon", "coordinates": [square(0), [[*p, 7] for p in square(0.25)]]}},
+            {"properties": {"GEOID": "02002", "STATEFP": 2, "NAME": None, "x": [1]}, "geometry": {"type": "MultiPolygon", "coordinates": [[square(3)], [square(5)]]}}]
+    for indent in (None, 1):
+        path.write_text(json.dumps({"type": "FeatureCollection", "features": made}, indent=indent))
+        assert [tuple(r) for r in read_county_geojson(spark, str(path)).orderBy("source_order").collect()] == [
+            ("01001", "01", "Añb", [[square(0.0), square(0.25)]], 0), ("02002", "02", None, [[square(3.0)], [square(5.0)]], 1)]
+    path.write_text('{"features": []}')
+    assert read_county_geojson(spark, str(path)).count() == 0
+    with pytest.raises(AnalysisException):
+        read_county_geojson(spark, str(tmp_path / "missing.geojson"))
+
+
 def test_starter_registry_loads_back(spark, tmp_path):
     made = triage.build_starter_registry(spark, data_root("sf0.001"), str(tmp_path))
     back = read_registry_json(spark, str(tmp_path / "registry_json"))
