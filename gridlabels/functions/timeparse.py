@@ -26,6 +26,13 @@ def hour_floor(col: str | Column) -> Column:
     return F.date_trunc("hour", c)
 
 
+def block_floor(col: str | Column, hours: int | Column) -> Column:
+    """Start of the time block, blocks of ``hours`` (1 to 24, a divisor of 24) being counted from 00:00 UTC."""
+    c = F.col(col) if isinstance(col, str) else col
+    seconds = (F.lit(hours) if isinstance(hours, int) else hours) * 3600
+    return F.timestamp_seconds(F.floor(F.unix_seconds(c) / seconds) * seconds)
+
+
 def minutes_between(later: str | Column, earlier: str | Column) -> Column:
     """Fractional minutes from ``earlier`` to ``later`` (microsecond exact)."""
     a = F.col(later) if isinstance(later, str) else later

@@ -26,7 +26,8 @@ RECORD_COLUMNS = ["pass_id", "utility_id", "observed_at", "customers_out", "lati
                   "longitude", "area_name", "source_platform", "raw_id"]
 LOG_COLUMNS = ["pass_id", "pass_ts", "utility_id", "status", "n_records", "reason"]
 
-FeedFunction = Callable[[DataFrame], DataFrame]
+# From the routed responses of a platform to its records and to the units that failed.
+FeedFunction = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
 def assemble(payloads: DataFrame, registry: DataFrame, county_index: DataFrame,
@@ -34,8 +35,9 @@ def assemble(payloads: DataFrame, registry: DataFrame, county_index: DataFrame,
     """(records, log) of the passes in ``payloads``.
 
     ``payloads`` and ``registry`` carry ``source_order``.  ``feeds`` maps an
-    extra platform name to a function from its routed responses to records
-    (the nine record columns) so a new vendor plugs in without changes here.
+    extra platform name to a function that takes its routed responses and returns
+    records (the nine record columns) and errors (pass_id, utility_id, reason), so a
+    new vendor plugs in without changes here.  A unit with an error gives no records.
     """
     feeds = feeds or {}
     routed = route_feeds(payloads, registry, extra_platforms=tuple(feeds))
@@ -49,7 +51,8 @@ def assemble(payloads: DataFrame, registry: DataFrame, county_index: DataFrame,
 
     parts = [tiles.tile_records(kept), features.feature_records(read),
              countyfeed.county_feed_records(resolved)]
-    parts += [fn(routed.where(F.col("platform") == name)) for name, fn in feeds.items()]
+    added = [feed(routed.where(F.col("platform") == name)) for name, feed in feeds.items()]
+    parts += [records for records, _ in added]
     records = parts[0].select(*RECORD_COLUMNS)
     for p in parts[1:]:
         records = records.unionByName(p.select(*RECORD_COLUMNS))
@@ -57,6 +60,8 @@ def assemble(payloads: DataFrame, registry: DataFrame, county_index: DataFrame,
     errors = (tiles.tile_unit_errors(kept)
               .unionByName(features.feature_unit_errors(read, chain))
               .unionByName(countyfeed.feed_unit_errors(routed)))
+    for _, failures in added:
+        errors = errors.unionByName(failures.select(*UNIT, "reason"))
     present = routed.groupBy(*UNIT).agg(
         F.first("platform").alias("platform"), F.first("config_ok").alias("config_ok"),
         F.count_if(F.col("kind") == "metadata").alias("_meta"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlabels.functions.timeparse import hour_floor, parse_utc
 from gridlabels.operators.labels import DEFAULT_THRESHOLD, labels_from_peaks, state_of
+from gridlabels.operators.verify import ranks_of_counts
 
 
 def utility_hours(placed: DataFrame) -> DataFrame:
@@ -56,3 +57,25 @@ def score_persistence(known: DataFrame, lead: timedelta = timedelta(hours=48)) -
         "*", F.try_divide(hits, hits + misses).alias("hit_rate"),
         F.try_divide(false_alarms, hits + false_alarms).alias("false_alarm_ratio"),
         F.try_divide(hits, hits + misses + false_alarms).alias("success_index"))
+
+
+def score_forecast(forecast: DataFrame, known: DataFrame) -> DataFrame:
+    """How well probabilities of an outage forecast the flags of ``known``, lead by lead.
+
+    ``forecast`` has ``fips``, ``run_time``, ``lead_hours`` and ``probability``, which is meant for the
+    hour ``run_time`` plus the lead.  Rows without a probability or a known flag are not scored.
+    ``skill`` compares the Brier score with that of always forecasting the base rate.  ``roc_area``
+    is the share of pairs of a flagged and an unflagged forecast in which the flagged one has the
+    higher probability, found from ranks; ties count half.
+    """
+    hour = F.timestamp_seconds(F.unix_seconds("run_time") + F.col("lead_hours") * 3600)
+    meant = forecast.where("probability IS NOT NULL").select("fips", hour.alias("time_block"), F.col("lead_hours").cast("int").alias("lead_hours"), "probability")
+    # one row for each probability of a lead, however many forecasts share it
+    shared = (meant.join(known.select("fips", "time_block", "outage_flag"), ["fips", "time_block"])
+              .groupBy("lead_hours", "probability").agg(F.count(F.lit(1)).alias("n"), F.sum("outage_flag").alias("flagged")))
+    sums = ranks_of_counts(shared, "probability", 1 / 1024, by=("lead_hours",)).groupBy("lead_hours").agg(
+        F.sum("n").alias("n_scored"), F.sum("flagged").alias("flagged"), F.sum(F.col("flagged") * F.col("rank")).alias("ranks"),
+        F.sum(F.expr("flagged * pow(probability - 1, 2) + (n - flagged) * pow(probability, 2)")).alias("error"))
+    return (sums.withColumn("base_rate", F.expr("flagged / n_scored")).withColumn("brier", F.expr("error / n_scored"))
+            .select("lead_hours", "n_scored", "base_rate", "brier", F.expr("1 - try_divide(brier, base_rate * (1 - base_rate))").alias("skill"),
+                    F.expr("try_divide(ranks - flagged * (flagged + 1) / 2, flagged * (n_scored - flagged))").alias("roc_area")))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlabels.functions.timeparse import hour_floor, parse_utc
+from gridlabels.functions.timeparse import block_floor, hour_floor, parse_utc
 
 DEFAULT_THRESHOLD = 100
 LABEL_COLUMNS = ["fips", "time_block", "customers_out", "outage_flag"]
@@ -28,10 +28,12 @@ def timed(placed: DataFrame) -> DataFrame:
             .withColumn("time_block", hour_floor("ts")))
 
 
-def utility_peaks(placed: DataFrame) -> DataFrame:
-    """Largest single record count per (fips, hour, utility)."""
+def utility_peaks(placed: DataFrame, block_hours: int = 1) -> DataFrame:
+    """Largest single record count per (fips, time block, utility)."""
+    if not 1 <= block_hours <= 24 or 24 % block_hours:
+        raise ValueError("block_hours must divide a day")
     return (timed(placed).where(F.col("customers_out").isNotNull())
-            .groupBy("fips", "time_block", "utility_id")
+            .groupBy("fips", block_floor("ts", block_hours).alias("time_block"), "utility_id")
             .agg(F.max("customers_out").alias("peak")))
 
 

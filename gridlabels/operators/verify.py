@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlabels.functions.timeparse import block_floor
+from gridlabels.session import checkpointed
+
 DEFAULT_THRESHOLD = 100
 A, B = "customers_out_scraped", "customers_out_official"
 
@@ -74,13 +77,13 @@ def pearson_agreement(pairs: DataFrame) -> DataFrame:
 
 def average_ranks(values: DataFrame, col: str, bucket_width: float = 1024.0) -> DataFrame:
     """(``col``, ``rank``) of each distinct value of a column; see ``ranks_of_counts``."""
-    return ranks_of_counts(values.groupBy(col).agg(F.count(F.lit(1)).alias("n")), col, bucket_width)
+    return ranks_of_counts(values.groupBy(col).agg(F.count(F.lit(1)).alias("n")), col, bucket_width).select(col, "rank")
 
 
-def ranks_of_counts(hist: DataFrame, col: str, bucket_width: float = 1024.0) -> DataFrame:
-    """(``col``, ``rank``): 1-based rank of each distinct value, ties averaged.
+def ranks_of_counts(hist: DataFrame, col: str, bucket_width: float = 1024.0, by: tuple[str, ...] = ()) -> DataFrame:
+    """``hist`` with ``rank``: 1-based rank of each distinct value within its group, ties averaged.
 
-    ``hist`` has each value once, with the number ``n`` of its copies.
+    ``hist`` has each value of a group once, with the number ``n`` of its copies.
 
     The rank of a value with n copies and ``before`` smaller values is
     ``before + (n + 1) / 2``.  ``before`` is a running count over the value
@@ -88,31 +91,34 @@ def ranks_of_counts(hist: DataFrame, col: str, bucket_width: float = 1024.0) ->
     total of earlier buckets, so no step orders all values in one partition.
     """
     hist = hist.withColumn("bucket", F.floor(F.col(col) / F.lit(bucket_width)))
-    totals = hist.groupBy("bucket").agg(F.sum("n").alias("bucket_n"))
-    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("offset", F.coalesce(F.sum("bucket_n").over(earlier), F.lit(0)))
-    within = Window.partitionBy("bucket").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (hist.join(totals.select("bucket", "offset"), "bucket")
-              .withColumn("before", F.col("offset") + F.coalesce(F.sum("n").over(within), F.lit(0))))
-    return ranked.select(col, (F.col("before") + (F.col("n") + 1) / 2.0).alias("rank"))
+    totals = hist.groupBy(*by, "bucket").agg(F.sum("n").alias("bucket_n"))
+    earlier = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("offset", F.coalesce(F.sum("bucket_n").over(earlier), F.lit(0))).drop("bucket_n")
+    within = Window.partitionBy(*by, "bucket").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("offset") + F.coalesce(F.sum("n").over(within), F.lit(0))
+    return hist.join(totals, [*by, "bucket"]).withColumn("rank", before + (F.col("n") + 1) / 2.0).drop("bucket", "offset")
 
 
-def spearman_agreement(pairs: DataFrame) -> DataFrame:
-    """Pearson correlation of average ranks over complete pairs.
+def spearman_agreement(pairs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Pearson correlation of average ranks over complete pairs, in all or per group ``by``.
 
     Works on how often each pair of values occurs, so common small counts are one row
     each before ranks are joined.  The mean rank of n pairs is (n + 1) / 2 on both sides.
+    Groups without a complete pair, and pairs whose group is null, have no row.
     """
-    cells = (pairs.where(F.col(A).isNotNull() & F.col(B).isNotNull())
-             .groupBy(F.col(A).cast("double").alias("a"), F.col(B).cast("double").alias("b"))
+    complete = F.col(A).isNotNull() & F.col(B).isNotNull()
+    for name in by:
+        complete = complete & F.col(name).isNotNull()
+    cells = (pairs.where(complete).groupBy(*by, F.col(A).cast("double").alias("a"), F.col(B).cast("double").alias("b"))
              .agg(F.count(F.lit(1)).alias("n")))
-    total = cells.agg(F.sum("n").alias("total")).scalar()
+    totals = cells.groupBy(*by).agg(F.sum("n").alias("total"))
     for side in ("a", "b"):
-        ranks = ranks_of_counts(cells.groupBy(side).agg(F.sum("n").alias("n")), side)
-        cells = cells.join(ranks.withColumnRenamed("rank", f"rank_{side}"), side)
-    x, y, n = (F.col("rank_a") - (total + 1) / 2, F.col("rank_b") - (total + 1) / 2, F.col("n"))
-    centred = cells.select(x.alias("x"), y.alias("y"), n)
-    return centred.agg(
+        ranks = ranks_of_counts(cells.groupBy(*by, side).agg(F.sum("n").alias("n")), side, by=by)
+        cells = cells.join(ranks.select(*by, side, F.col("rank").alias(f"rank_{side}")), [*by, side])
+    cells = cells.join(totals, list(by)) if by else cells.withColumn("total", totals.scalar())
+    mean = (F.col("total") + 1) / 2
+    centred = cells.select(*by, (F.col("rank_a") - mean).alias("x"), (F.col("rank_b") - mean).alias("y"), "n")
+    return centred.groupBy(*by).agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_pairs"),
         F.try_divide(F.sum(F.expr("n * x * y")), F.sqrt(F.sum(F.expr("n * x * x"))) * F.sqrt(F.sum(F.expr("n * y * y"))))
         .alias("spearman"))
@@ -176,3 +182,32 @@ def crosscheck(pairs: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFram
         "n_overlap", F.when(some, F.col("n_counties")).alias("n_counties"), "mean_a", "mean_b", "coverage_ratio", "pearson",
         spearman_agreement(pairs).select("spearman").scalar().alias("spearman"), F.col("agreement").alias("flag_agreement"),
         *[F.when(some, F.col(c)).alias(c) for c in ("misses", "false_alarms")])
+
+
+def compare_blocks(peaks: DataFrame, official: DataFrame, hours: tuple[int, ...] = (1, 3, 6, 12, 24),
+                   threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per state and length of the time block, how well scraped and official outages agree.
+
+    ``peaks`` holds the hourly peak of each utility in a county.  A utility counts with its
+    largest peak in the whole block, and the official series with its largest value.
+    """
+    keys = ["fips", "block_hours", "time_block"]
+
+    def in_blocks(hourly: DataFrame) -> DataFrame:
+        return (hourly.withColumn("block_hours", F.explode(F.array(*[F.lit(h) for h in hours])))
+                .withColumn("time_block", block_floor("time_block", F.col("block_hours"))))
+
+    scraped = (in_blocks(peaks).groupBy(*keys, "utility_id").agg(F.max("peak").alias("peak"))
+               .groupBy(*keys).agg(F.sum("peak").alias(A)))
+    known = F.when(~F.isnan("customers_out"), F.col("customers_out"))
+    theirs = in_blocks(official).groupBy(*keys).agg(F.max(known).alias(B)).withColumn("shared", F.lit(True))
+    group = ("state_fp", "block_hours")
+    # stored, as the ranks and the other measures both read it
+    blocks = checkpointed(scraped.join(theirs, keys, "left").withColumn("state_fp", F.substring("fips", 1, 2)))
+    fa, fb = _flags(threshold)
+    shared = F.coalesce("shared", F.lit(False))
+    measured = blocks.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n_labels"), F.avg(fa.cast("int")).alias("label_rate"), F.count_if(shared).alias("n_pairs"),
+        F.avg(F.when(shared, (fa == fb).cast("int"))).alias("flag_agreement"),
+        F.count_if(shared & fb & ~fa).alias("misses"), F.count_if(shared & fa & ~fb).alias("false_alarms"))
+    return measured.join(spearman_agreement(blocks, group).drop("n_pairs"), list(group), "left")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlabels.operators import customerhours
 from gridlabels.operators import labels as L
 from gridlabels.operators import placement as P
 from gridlabels.session import run_folder
 from gridlabels.sources import labelstore, peakstore, snapshots
 from gridlabels.sources.counties import read_counties
-from gridlabels.sources.tables import load
+from gridlabels.sources.tables import load, load_in_file_order
 
 PLACED_COLUMNS = P.RECORD_COLUMNS + ["fips"]
 
@@ -208,3 +209,9 @@ def median_pass_id(records: DataFrame) -> str | None:
     if n == 0:
         return None
     return passes.orderBy("pass_id").offset((n - 1) // 2).first()["pass_id"]
+
+
+def utility_customer_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Customer-hours without power per utility and day, also per customer served."""
+    levels = customerhours.known_levels(read_snapshots(spark, root), load(spark, root, "collect_log"))
+    return customerhours.utility_customer_hours(levels, load_in_file_order(spark, root, "utility_registry"))

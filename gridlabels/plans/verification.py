@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlabels.operators import verify as V
-from gridlabels.plans.labelling import labels
+from gridlabels.operators.feedwatch import find_silent_feeds as _silent_feeds
+from gridlabels.operators.labels import utility_peaks
+from gridlabels.plans.labelling import labels, placed_records
 from gridlabels.session import checkpointed
 from gridlabels.sources.official import read_official_series as _read_official
 from gridlabels.sources.tables import load
@@ -64,3 +66,13 @@ def official_calibration(spark: SparkSession, root: str) -> DataFrame:
 def crosscheck_official(spark: SparkSession, root: str) -> DataFrame:
     """Overlap, coverage ratio, correlations and flag agreement in one row."""
     return V.crosscheck(checkpointed(pairs(spark, root)))
+
+
+def compare_time_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement per state over blocks of 1 to 24 hours, to choose the block at which labels can be trusted."""
+    return V.compare_blocks(utility_peaks(placed_records(spark, root)), official_of(spark, root))
+
+
+def find_silent_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Feeds that answer without outages while the official series has some in their counties."""
+    return _silent_feeds(load(spark, root, "collect_log"), placed_records(spark, root), official_of(spark, root))

@@ -1,9 +1,11 @@
 import datetime as dt
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from gridlabels.operators import forecasts, repairs
+from gridlabels.operators.customerhours import known_levels, utility_customer_hours
 from gridlabels.operators.components import connected_components
 from gridlabels.operators.placement import area_crosswalk
 from gridlabels.operators.storms import storm_events
@@ -122,3 +124,39 @@ def test_label_report_tells_how_records_were_placed(spark, tmp_path):
     assert report.n_labels == labels.count() and report.positive_rate == pytest.approx(labels.where("outage_flag = 1").count() / labels.count())
     assert report.n_rows == report.n_precoded + report.n_no_location + report.n_outside + report.n_point_placed
     assert report.n_rows < load(spark, root, "outage_records").count()
+
+
+def test_forecast_scores_equal_all_pairs(spark):
+    draw = random.Random(3)
+    known = {(f, T0 + h * HOUR): draw.randint(0, 1) for f in "abcd" for h in range(30) if draw.random() < 0.9}
+    made = [(f, T0 + day * 24 * HOUR, lead, draw.choice([0.0, 0.1, 0.1, 0.5, 1.0, None])) for f in "abcd" for day in (0, 1) for lead in (1, 2, 29)]
+    table = spark.createDataFrame([(*k, v) for k, v in known.items()], "fips string, time_block timestamp, outage_flag int")
+    got = forecasts.score_forecast(spark.createDataFrame(made, "fips string, run_time timestamp, lead_hours int, probability double"), table)
+    scored = defaultdict(list)
+    for fips, run, lead, p in made:
+        if p is not None and (fips, run + lead * HOUR) in known:
+            scored[lead].append((p, known[fips, run + lead * HOUR]))
+    assert {r.lead_hours for r in got.collect()} == set(scored)
+    for r in got.collect():
+        found = scored[r.lead_hours]
+        base, brier = sum(o for _, o in found) / len(found), sum((p - o) ** 2 for p, o in found) / len(found)
+        duels = [(p > q) + (p == q) / 2 for p, o in found for q, u in found if o > u]
+        assert (r.n_scored, r.base_rate, r.brier) == (len(found), pytest.approx(base), pytest.approx(brier))
+        assert r.skill == (pytest.approx(1 - brier / (base * (1 - base))) if 0 < base < 1 else None)
+        assert r.roc_area == (pytest.approx(sum(duels) / len(duels)) if duels else None)
+
+
+def test_customer_hours_split_at_midnight_and_end_after_a_while(spark):
+    def at(hour):
+        return T0 + hour * HOUR
+
+    made = [("p1", "u", at(22), 10, "a"), ("p2", "u", at(22), 10, "a"), ("p1", "u", at(22), 5, "b"), ("p1", "u", at(22), -7, "c"), ("p1", "u", at(23), 40, "a"),
+            ("p3", "u", at(24.25), 8, "a"), ("p3", "u", None, 900, "a"), ("p3", "v", at(1), None, None)]
+    records = spark.createDataFrame(made, "pass_id string, utility_id string, observed_at timestamp, customers_out bigint, area_name string")
+    log = spark.createDataFrame([("u", "ok", 0, at(24.75)), ("u", "fail", 0, at(24.5)), ("u", "ok", 3, at(24.5))],
+                                "utility_id string, status string, n_records bigint, pass_ts timestamp")
+    registry = spark.createDataFrame([("u", 5, 1), ("u", 10, 2), ("v", 0, 1)], "utility_id string, customers_served bigint, source_order int")
+    found = utility_customer_hours(known_levels(records, log), registry)
+    first, second = T0.date(), at(24).date()
+    assert rows(found, "utility_id", "day", "hours_known", "customer_hours", "peak_customers_out", "hours_per_customer") == [
+        ("u", first, 2.0, 55.0, 40, 5.5), ("u", second, 2.25, 14.0, 40, 1.4), ("v", first, 1.5, 0.0, 0, None)]
