@@ -46,6 +46,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/gridlabels/{name}-{uuid.uuid4().hex}"
 
 
+def stored_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that fit a pattern, in any store that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder."""
     context = df.sparkSession.sparkContext
