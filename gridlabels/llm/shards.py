@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlabels.llm.columns import document_key
+from gridlabels.session import stored_paths
 
 SLOTS = 8192
 # Stored beside each text: its id and length.
@@ -38,7 +39,7 @@ def plan_slots(slot_bytes: dict[int, int], shards: int, slots: int = SLOTS) -> l
 def rebalance(plan: list[int], slot_bytes: dict[int, int], shards: int) -> list[int]:
     """Edit a map so that ``shards`` shards are near equal, moving few slots.
 
-    Slots move from the heaviest to the lightest shard while that narrows their gap;
+    Slots move to the lightest shard, from the heaviest one that has a slot to narrow their gap;
     slots of shards that no longer exist move first.
     """
     plan = list(plan)
@@ -59,22 +60,23 @@ def rebalance(plan: list[int], slot_bytes: dict[int, int], shards: int) -> list[
     for slot in sorted(homeless, key=lambda s: -slot_bytes.get(s, 0)):
         move(slot, total.index(min(total)))
     while True:
-        high, low = total.index(max(total)), total.index(min(total))
-        gap = total[high] - total[low]
-        fits = [(size, slot) for slot, size in held[high].items() if 0 < size < gap]
-        if not fits:
+        low = total.index(min(total))
+        for high in sorted(range(shards), key=lambda s: -total[s]):
+            gap = total[high] - total[low]
+            fits = [(size, slot) for slot, size in held[high].items() if 0 < size < gap]
+            if fits:
+                break
+        else:
             return plan
         size, slot = min(fits, key=lambda x: (abs(gap / 2 - x[0]), x[1]))
-        if abs(gap - 2 * size) >= gap:
-            return plan
         del held[high][slot]
         total[high] -= size
         move(slot, low)
 
 
 def store_map(spark: SparkSession, plan: list[int], version: int, folder: str) -> None:
-    """Keep a version of the slot map; writing a version again replaces it."""
-    (_map_table(spark, plan).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/version={version}"))
+    """Keep a new version of the slot map; versions are never changed."""
+    _map_table(spark, plan).write.parquet(f"{folder.rstrip('/')}/version={version}")
 
 
 def load_map(spark: SparkSession, folder: str, version: int) -> list[int]:
@@ -82,6 +84,27 @@ def load_map(spark: SparkSession, folder: str, version: int) -> list[int]:
     return [r.shard for r in rows]
 
 
+def latest_version(spark: SparkSession, folder: str) -> int:
+    """The number of the last slot map that was stored whole, or 0."""
+    stored = stored_paths(spark, f"{folder.rstrip('/')}/version=*/_SUCCESS")
+    return max((int(path.split("/version=")[-1].split("/")[0]) for path in stored), default=0)
+
+
+def current_map(spark: SparkSession, slot_bytes: dict[int, int], shards: int, slots: int, folder: str) -> list[int]:
+    """The stored map, edited where the shards are no longer near equal or as many as before.
+
+    An edited map is stored as the next version.  Without a stored map, a new one is planned.
+    """
+    version = latest_version(spark, folder)
+    stored = load_map(spark, folder, version) if version else []
+    if stored and len(stored) != slots:
+        raise ValueError(f"the stored map has {len(stored)} slots, not {slots}")
+    plan = rebalance(stored, slot_bytes, shards) if stored else plan_slots(slot_bytes, shards, slots)
+    if plan != stored:
+        store_map(spark, plan, version + 1, folder)
+    return plan
+
+
 def _map_table(spark: SparkSession, plan: list[int]) -> DataFrame:
     return spark.range(1).select(F.posexplode(_literal(plan)).alias("virtual_slot", "shard"))
 
@@ -96,7 +119,8 @@ def assign_shards(docs: DataFrame, shards: int = 40, map_folder: str | None = No
 
     Returns one row per input row: the id, ``size`` (UTF-8 bytes of the text plus 16),
     ``text_crc32``, ``virtual_slot``, ``shard`` and ``slot``, the place within the shard:
-    0, 1, 2 and so on.  With ``map_folder`` the slot map is stored there as version 1.
+    0, 1, 2 and so on.  With ``map_folder`` the latest slot map stored there is used and, if the
+    shards have become uneven, edited; so documents stay where they are but for few slots.
 
     A null text counts as empty.  Rows without an id are dealt by their text; rows that
     repeat an id share a virtual slot.  Within one the order is by id, then by checksum.
@@ -106,9 +130,8 @@ def assign_shards(docs: DataFrame, shards: int = 40, map_folder: str | None = No
                        (F.octet_length(text) + ROW_OVERHEAD_BYTES).cast("long").alias("size"),
                        F.crc32(text.cast("binary")).alias("text_crc32")).withColumn("virtual_slot", slot_of(F.col("key"), slots))
     totals = {r.virtual_slot: r for r in rows.groupBy("virtual_slot").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()}
-    plan = plan_slots({s: r["size"] for s, r in totals.items()}, shards, slots)
-    if map_folder:
-        store_map(docs.sparkSession, plan, 1, map_folder)
+    slot_bytes = {s: r["size"] for s, r in totals.items()}
+    plan = current_map(docs.sparkSession, slot_bytes, shards, slots, map_folder) if map_folder else plan_slots(slot_bytes, shards, slots)
 
     before, at = [0] * slots, [0] * shards
     for slot in range(slots):
