@@ -82,9 +82,9 @@ def _tokenizer_file(name: str = TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def shard_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Put all documents in 40 shards of nearly equal bytes."""
-    placed = assign_shards(load(spark, root, "documents"), SHARDS, map_folder=run_folder(spark, "slots"))
+def shard_documents(spark: SparkSession, root: str, map_folder: str | None = None) -> DataFrame:
+    """Put all documents in 40 shards of nearly equal bytes, by the slot map kept in ``map_folder``."""
+    placed = assign_shards(load(spark, root, "documents"), SHARDS, map_folder=map_folder or run_folder(spark, "slots"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gridlabels.llm import decontaminate, fingerprints, jobs, languages, mixing, quality, repeats, shards, similar, tokens, urls
 from gridlabels.operators.components import connected_components
 
@@ -142,6 +143,12 @@ def test_shards_are_even_and_maps_are_kept(spark, docs, tmp_path):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and len(rows) == len(corpus())
     plan = shards.load_map(spark, str(tmp_path), 1)
     assert {r.shard for r in rows if plan[r.virtual_slot] != r.shard} == set()
+    assert shards.assign_shards(docs, 4, map_folder=str(tmp_path)).exceptAll(spark.createDataFrame(rows)).isEmpty()
+    assert shards.latest_version(spark, str(tmp_path)) == 1
+    moved = shards.assign_shards(docs, 5, map_folder=str(tmp_path)).collect()
+    edited = shards.load_map(spark, str(tmp_path), shards.latest_version(spark, str(tmp_path)))
+    assert shards.latest_version(spark, str(tmp_path)) == 2 and {r.shard for r in moved if edited[r.virtual_slot] != r.shard} == set()
+    assert {new for old, new in zip(plan, edited, strict=True) if old != new} >= {4} and sum(a != b for a, b in zip(plan, edited)) < len(plan) / 3
     slot_bytes = {s: 100 for s in range(64)}
     even = shards.plan_slots(slot_bytes, 4, 64)
     grown = shards.rebalance(even, slot_bytes, 5)
@@ -171,11 +178,39 @@ def test_sections_are_judged_alike_on_all_hosts(spark):
     assert found[len(pages)].template == found[len(pages) + 1].template == "/s3/*"
 
 
-def test_short_sources_pass_their_share_to_siblings():
-    held = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 100}
-    given = mixing.share_budget(held, {}, 100)
-    assert given == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50}
-    assert mixing.share_budget(held, {("b",): 9.0}, 150) == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 100}
+def plain_shares(held, weights, budget, epochs, depth=1):
+    """The same budget shared out node by node."""
+    groups = defaultdict(dict)
+    for path, count in held.items():
+        groups[path[:depth]][path] = count
+    room = {node: epochs * sum(inside.values()) for node, inside in groups.items()}
+    given, left, waiting = dict.fromkeys(groups, 0), budget, {n for n in groups if weights.get(n, 1) > 0 and room[n]}
+    while waiting:
+        share = {n: left * weights.get(n, 1) / sum(weights.get(m, 1) for m in waiting) for n in waiting}
+        full = {n for n in waiting if share[n] >= room[n]}
+        given |= {n: room[n] for n in full} if full else share
+        left -= sum(room[n] for n in full)
+        waiting = waiting - full if full else set()
+    out = {}
+    for node, inside in groups.items():
+        out |= {node: given[node]} if node in inside else plain_shares(inside, weights, given[node], epochs, depth + 1)
+    return out
+
+
+def test_short_sources_pass_their_share_to_siblings(spark):
+    r = random.Random(4)
+    for epochs, share in ((1, 0.3), (1, 0.9), (3, 2.5), (2, 5)):
+        held = {(a, b, c): r.choice([0, 5, 5, 40, 1000, 20000]) for a in "ab" for b in "abcde" for c in "abcdef" if r.random() < 0.8}
+        weights = {("a",): 3, ("b", "a"): 0, ("a", "b"): 0.5, ("a", "c"): 7, ("a", "a", "a"): 2.5, ("x",): 9}
+        leaves = spark.createDataFrame([(*path, n) for path, n in held.items()], "a string, b string, c string, tokens long")
+        found = {(x.a, x.b, x.c): x.given for x in mixing.share_budget(leaves, ["a", "b", "c"], weights, share, epochs).collect()}
+        assert found == pytest.approx(plain_shares(held, weights, share * sum(held.values()), epochs))
+
+
+def test_mixture_of_very_many_sources(spark):
+    docs = spark.range(250_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'w w', 'w') AS text", "string(id) AS source")
+    found = mixing.mix_sources(docs, ["source"], {}, 0.9)
+    assert found.groupBy("n_tokens").sum("copies").orderBy("n_tokens").collect() == [(1, 125_000), (2, 125_000)]
 
 
 def test_mixture_holds_the_budget(spark):
@@ -249,3 +284,31 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
                mixing.mix_sources(none, ["lang"], {}, 0.5), urls.judge_urls(spark.createDataFrame([], "page_id long, url string"), []),
                quality.score_quality(none, model)]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_a_broken_build_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    r = random.Random(2)
+    good, bad = (lambda: " ".join("".join(r.choices("abcdefgh", k=r.randint(2, 8))) for _ in range(60)) + "."), (lambda: "$$$ ### 1 " * r.randint(5, 30))
+    texts = [good() if i % 3 else bad() for i in range(90)]
+    texts[1] = texts[2] = texts[4]
+    spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(90)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([("x", " ".join(texts[5].split()[:15]))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    done, stages = [], corpus_pipeline.STAGES
+
+    def noted(name, stage, fails):
+        def work(*given):
+            done.append(name)
+            if fails:
+                raise RuntimeError("lost")
+            return stage(*given)
+        return name, work
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noted(*s, fails=i == 2) for i, s in enumerate(stages)])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "build"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noted(*s, fails=False) for s in stages])
+    kept = {x.doc_id for x in corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "build")).collect()}
+    assert done == [name for name, _ in stages[:3]] + [name for name, _ in stages[2:]]
+    clean = {i for i in range(90) if i % 3} - {2, 4, 5}
+    assert kept <= clean and len(kept) >= 0.8 * len(clean)
