@@ -67,6 +67,19 @@ def upsert_registry(registry: DataFrame, edits: DataFrame) -> DataFrame:
     return kept.unionByName(newest.select(*kept.columns))
 
 
+def merge_starter(registry: DataFrame, starter: DataFrame) -> DataFrame:
+    """All registry entries, and starter entries of utilities that the registry lacks, with their ``origin``.
+
+    In registry entries, only missing customers, ranks and map addresses are filled, from the
+    starter entry of the same utility with the lowest rank.
+    """
+    filled = ["customers_served", "_priority_rank", "_outage_map_url"]
+    found = F.min_by(F.struct(*filled), F.coalesce("_priority_rank", F.lit(2**31 - 1))).alias("found")
+    merged = registry.join(starter.groupBy("utility_id").agg(found), "utility_id", "left")
+    merged = merged.withColumns({c: F.coalesce(c, f"found.{c}") for c in filled}).drop("found").withColumn("origin", F.lit("registry"))
+    return merged.unionByName(starter.join(registry, "utility_id", "left_anti").withColumn("origin", F.lit("starter")))
+
+
 def priority_order() -> list:
     return [F.coalesce(F.col("_priority_rank"), F.lit(NO_RANK)), F.col("source_order")]
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from gridlabels.operators import registry as RG
 from gridlabels.operators import repairs
 from gridlabels.operators import triage as T
-from gridlabels.session import run_folder
+from gridlabels.session import checkpointed, run_folder
 from gridlabels.sources import export
 from gridlabels.sources.registry import REGISTRY_COLUMNS
 from gridlabels.sources.registry import read_registry as _read_registry
+from gridlabels.sources.registry import read_registry_json
 from gridlabels.sources.tables import load, load_in_file_order
 
 
@@ -109,6 +110,18 @@ def build_starter_registry(spark: SparkSession, root: str, out: str | None = Non
                           "enabled", "_priority_rank", "_outage_map_url", "config_kind")
 
 
+def merge_registry_files(spark: SparkSession, registry: str, starter: str, out: str) -> DataFrame:
+    """Merge a starter file into the hand-edited registry file and write the result as a JSON array to ``out``.
+
+    Entries keep the order of their files, those of the registry first.
+    """
+    position = F.monotonically_increasing_id()
+    read = [checkpointed(read_registry_json(spark, path).withColumn("position", position)) for path in (registry, starter)]
+    merged = checkpointed(RG.merge_starter(*read))
+    export.export_json_array(merged, out, ["origin", "position"], left_out=("origin", "position"))
+    return merged.select("utility_id", "utility_name", "platform", "states", "customers_served", "enabled", "_priority_rank", "_outage_map_url", "origin")
+
+
 def plan_feed_repairs(spark: SparkSession, root: str) -> DataFrame:
     """Utilities whose collection has failed, most urgent first, and whether their map has moved."""
     return repairs.plan_feed_repairs(load(spark, root, "collect_log"), registry_of(spark, root),

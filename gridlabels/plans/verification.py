@@ -9,8 +9,9 @@ from gridlabels.operators.feedwatch import find_silent_feeds as _silent_feeds
 from gridlabels.operators.labels import utility_peaks
 from gridlabels.plans.labelling import labels, placed_records
 from gridlabels.session import checkpointed
+from gridlabels.sources.official import read_official_archive
 from gridlabels.sources.official import read_official_series as _read_official
-from gridlabels.sources.tables import load
+from gridlabels.sources.tables import load, table_path
 
 
 def official_of(spark: SparkSession, root: str) -> DataFrame:
@@ -76,3 +77,9 @@ def compare_time_blocks(spark: SparkSession, root: str) -> DataFrame:
 def find_silent_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Feeds that answer without outages while the official series has some in their counties."""
     return _silent_feeds(load(spark, root, "collect_log"), placed_records(spark, root), official_of(spark, root))
+
+
+def import_official_archive(spark: SparkSession, pattern: str, out: str) -> DataFrame:
+    """Store the series of an archive of CSV files as the official table of the collection folder ``out``."""
+    read_official_archive(spark, pattern).write.parquet(table_path(out, "official_county_hours"))
+    return load(spark, out, "official_county_hours")

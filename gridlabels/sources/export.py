@@ -30,13 +30,13 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("line_no", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
-def export_json_array(df: DataFrame, path: str, order_cols: list[str]) -> None:
-    """A JSON document holding one array of objects, ordered by ``order_cols``.
+def export_json_array(df: DataFrame, path: str, order_cols: list[str], left_out: tuple[str, ...] = ()) -> None:
+    """A JSON document holding one array of objects, ordered by ``order_cols``, without the columns ``left_out``.
 
     Meant for small hand-edited configuration (a starter registry): the whole
     document is one text value, written as a single file.
     """
-    keyed = df.select(F.struct(*order_cols).alias("k"), F.to_json(F.struct(*df.columns)).alias("j"))
+    keyed = df.select(F.struct(*order_cols).alias("k"), F.to_json(F.struct(*[c for c in df.columns if c not in left_out])).alias("j"))
     body = keyed.agg(F.array_sort(F.collect_list(F.struct("k", "j"))).alias("rows")).select(
         F.concat(F.lit("[\n"), F.array_join(F.transform("rows", lambda r: r["j"]), ",\n"),
                  F.lit("\n]")).alias("value"))

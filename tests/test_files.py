@@ -1,4 +1,5 @@
 import json
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from gridlabels.functions import jsonvalues as J
-from gridlabels.plans import triage
+from gridlabels.plans import triage, verification
 from gridlabels.session import use_utc
 from gridlabels.sources.counties import read_county_geojson
 from gridlabels.sources.registry import read_registry_json
@@ -88,3 +89,33 @@ def test_text_after_a_json_value_makes_it_unreadable(spark):
              "null": "null"}
     made = spark.createDataFrame([(c,) for c in cases], "t string")
     assert {r.t: r.v for r in made.select("t", F.to_json(J.parse("t")).alias("v")).collect()} == cases
+
+
+def test_starter_entries_fill_gaps_and_add_utilities(spark, tmp_path):
+    own = [{"utility_id": "a", "enabled": True, "customers_served": 7, "_outage_map_url": "", "config": {"max_zoom": 9, "seed_quadkeys": []}},
+           {"utility_id": "a", "_priority_rank": 3}, {"utility_id": "z", "platform": "kubra"}]
+    new = [{"utility_id": "a", "customers_served": 1, "_priority_rank": 5, "_outage_map_url": "late"}, {"utility_id": "b", "enabled": False, "_priority_rank": 2},
+           {"utility_id": "a", "customers_served": 2, "_priority_rank": 4, "_outage_map_url": "u"}]
+    (tmp_path / "own.json").write_text(json.dumps(own, indent=1))
+    (tmp_path / "new.json").write_text("\n".join(json.dumps(e) for e in new))
+    merged = triage.merge_registry_files(spark, f"{tmp_path}/own.json", f"{tmp_path}/new.json", f"{tmp_path}/merged")
+    assert rows(merged, "utility_id", "platform", "customers_served", "enabled", "_priority_rank", "_outage_map_url", "origin") == sorted([
+        ("a", None, 7, True, 4, "", "registry"), ("a", None, 2, None, 3, "u", "registry"), ("z", "kubra", None, None, None, None, "registry"),
+        ("b", None, None, False, 2, None, "starter")], key=repr)
+    stored = json.loads("".join(r.value for r in spark.read.text(f"{tmp_path}/merged", wholetext=True).collect()))
+    assert [e["utility_id"] for e in stored] == ["a", "a", "z", "b"] and stored[0]["config"] == own[0]["config"]
+    (tmp_path / "new.json").write_text(json.dumps(new[0]) + '\n{"utility_id": "b", \n')
+    with pytest.raises(Exception, match="MALFORMED|alformed"):
+        triage.merge_registry_files(spark, f"{tmp_path}/own.json", f"{tmp_path}/new.json", f"{tmp_path}/again")
+
+
+def test_official_archive_takes_the_largest_reading_of_an_hour(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('fips_code,county,state,customers_out,run_start_time\n1001,"Doña ""A"", B",X,5,2026-09-01 10:00:00\n'
+                                    "1001,A,X,70,2026-09-01 10:45:00\n1001,A,X,,2026-09-01 11:00:00\n")
+    (tmp_path / "b.csv").write_text("run_start_time,customers_out,fips_code\n2026-09-01 10:15:00,9,01001\n2026-09-01 10:59:59,,12001\n2026-09-01 10:15:00,2,12001\n")
+    at = datetime(2026, 9, 1, 10)
+    found = verification.import_official_archive(spark, f"{tmp_path}/*.csv", f"{tmp_path}/collection")
+    assert rows(found) == [("01001", at, 70.0), ("01001", at.replace(hour=11), None), ("12001", at, 2.0)]
+    (tmp_path / "c.csv").write_text("fips_code,customers_out\n1001,5\n")
+    with pytest.raises(ValueError, match="c.csv lacks required columns: .*run_start_time"):
+        verification.import_official_archive(spark, f"{tmp_path}/*.csv", f"{tmp_path}/other")
