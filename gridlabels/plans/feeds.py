@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlabels.functions import jsonvalues as J
@@ -162,16 +162,32 @@ def ingest_landed_passes(spark: SparkSession, root: str, out: str | None = None)
 
 
 def store_pass(records: DataFrame, log: DataFrame, out: str) -> None:
-    """Write records and passes to the snapshot store and the log by pass (idempotent)."""
+    """Write records and passes to the snapshot store and the log (idempotent per pass)."""
     records, log = records.persist(), log.persist()
     passes = log.groupBy("pass_id").agg(F.max("pass_ts").alias("pass_ts"))
-    snapshots.write_snapshot(records, passes, f"{out}/snapshots")
-    (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pass_id").parquet(f"{out}/log"))
+    write_id = snapshots.write_snapshot(records, passes, f"{out}/snapshots", together=True)
+    store_log(log, write_id, out)
     records.unpersist()
     log.unpersist()
 
 
+def store_log(log: DataFrame, write_id: str, out: str) -> None:
+    """Replace the log rows of the passes in ``log``; those of other passes stay.
+
+    ``log`` has one folder a day.  Days that change are made anew from all that was ever
+    written for them, so a write that breaks off is made good by repeating it.
+    """
+    written, spark = f"{out}/log_writes", log.sparkSession
+    dated = log.withColumn("write_id", F.lit(write_id)).withColumn("pass_date", snapshots.pass_date())
+    dated.hint("rebalance", "pass_date").write.mode("append").partitionBy("pass_date").parquet(written)
+    dates = [r.pass_date for r in dated.select("pass_date").distinct().collect()]
+    if dates:
+        days = spark.read.schema(dated.schema).option("basePath", written).parquet(*[f"{written}/pass_date={d}" for d in dates])
+        last = F.max("write_id").over(Window.partitionBy("pass_id"))
+        (days.withColumn("last", last).where("write_id = last").drop("write_id", "last").hint("rebalance", "pass_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pass_date").parquet(f"{out}/log"))
+
+
 def backfill_registry_edits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply registry edits to landed history and show which county-hour labels change.
 

@@ -1,10 +1,15 @@
-"""The outage snapshot store: one partition per collection pass.
-
-Records are stored under ``obs_date=<pass date>/pass_id=<stamp>`` with dynamic
-partition overwrite, so writing a pass again replaces exactly that pass.  A
-separate ``passes`` table records every pass, empty ones included, because
-cadence audits must count passes that found no outages.  ``pack_snapshots`` brings
-the files of a day's passes together.
+"""The outage snapshot store: records by collection pass.
+
+Every write puts its records into a folder of its own, by date, and then lists its passes.
+The last write that lists a pass holds all its records, so writing a pass again replaces
+exactly that pass, and readers see each pass as it was before or as it is now.  The list
+has every pass, empty ones included, because cadence audits must count passes that found no
+outages.  ``pack_snapshots`` brings the files of a day's passes together.  Files of replaced
+passes stay in the store; readers leave them out.
+
+    records/write_id=…/obs_date=…/own_pass=…   records of a write; own_pass names the pass of files that hold only one
+    passes/write_id=…                          passes of a write
+    packed/…, packings/…                       packed records, and lists of the packed passes
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlabels.functions.timeparse import bound_literal, parse_utc
+from gridlabels.operators.common import broadcast_dimension
+from gridlabels.session import stored_paths
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("pass_id", T.StringType()),
@@ -35,7 +42,7 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("raw_id", T.StringType()),
 ])
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
-_STORED_SCHEMA = T.StructType([*RECORD_SCHEMA.fields, T.StructField("obs_date", T.DateType())])
+_STORED_SCHEMA = T.StructType([*RECORD_SCHEMA.fields, T.StructField("write_id", T.StringType()), T.StructField("obs_date", T.DateType())])
 
 # Name of a snapshot file: 'snapshot_' + UTC stamp yyyyMMdd'T'HHmmss'Z' + '.parquet'.
 SNAPSHOT_NAME = r"^snapshot_([0-9]{8}T[0-9]{6}Z)\.parquet\z"
@@ -138,38 +145,58 @@ def pass_times(file_names: DataFrame, name_col: str = "file_name") -> DataFrame:
             .where((F.col("pass_id") != "") & F.col("pass_ts").isNotNull()))
 
 
-def write_snapshot(records: DataFrame, passes: DataFrame, path: str) -> None:
-    """Store records by pass and record every pass (idempotent per pass).
+def pass_date() -> Column:
+    """The date in a pass id; passes without one share a date."""
+    return F.coalesce(F.to_date(F.try_to_timestamp("pass_id", F.lit(STAMP_FORMAT))), F.lit("1970-01-01").cast("date"))
+
+
+def write_snapshot(records: DataFrame, passes: DataFrame, path: str, together: bool = False) -> str:
+    """Store records by pass and record every pass (idempotent per pass).  Returns the name of the write.
 
     ``records`` has the record columns with ``pass_id``; ``passes`` has
     ``pass_id, pass_ts``.  Records of a pass missing from ``passes`` still get
-    a pass row, with null pass_ts.  A pass row also names the write it comes from and the
-    first and last observation of its records.
+    a pass row, with null pass_ts.  A pass row also names the first and last observation of
+    its records.
+
+    Each pass gets files of its own.  With ``together`` the passes of a day share files, which
+    is much faster for many passes; they can be replaced one by one all the same.
     """
     typed = records.select(
         "pass_id", "utility_id", parse_utc(F.col("observed_at").cast("string")).alias("observed_at")
         if dict(records.dtypes).get("observed_at") == "string" else F.col("observed_at"),
         "customers_out", "latitude", "longitude", "area_name", "source_platform", "raw_id")
-    stamp_date = F.coalesce(
-        F.to_date(F.try_to_timestamp(F.col("pass_id"), F.lit(STAMP_FORMAT))),
-        F.lit("1970-01-01").cast("date"))
-    # rows of a pass come together, so that it gets few files; large passes are split again
-    (typed.withColumn("obs_date", stamp_date).hint("rebalance", "pass_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("obs_date", "pass_id").parquet(f"{path}/records"))
+    write_id = f"{_last_write(records.sparkSession, path) + 1:08d}-{uuid.uuid4().hex}"
+    # rows of a file come together, so that there are few; large ones are split again.  No reader
+    # looks into the folder before its passes are listed, so tasks may put their files there themselves
+    (typed.withColumn("obs_date", pass_date()).withColumn("own_pass", F.lit(None).cast("string") if together else F.col("pass_id"))
+     .hint("rebalance", "obs_date" if together else "pass_id")
+     .write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .partitionBy("obs_date", "own_pass").parquet(f"{path}/records/write_id={write_id}"))
     counts = typed.groupBy("pass_id").agg(F.count(F.lit(1)).alias("n_rows"), F.min("observed_at").alias("first_observed"),
                                           F.max("observed_at").alias("last_observed"))
     known = passes.groupBy("pass_id").agg(F.max("pass_ts").alias("pass_ts"))
     pass_rows = (known.join(counts, "pass_id", "full")
-                 .select("pass_id", "pass_ts", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "first_observed", "last_observed",
-                         F.lit(uuid.uuid4().hex).alias("write_id"))
-                 .withColumn("obs_date", stamp_date))
-    (pass_rows.hint("rebalance", "pass_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("obs_date", "pass_id").parquet(f"{path}/passes"))
+                 .select("pass_id", "pass_ts", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "first_observed", "last_observed")
+                 .withColumn("obs_date", pass_date()))
+    pass_rows.hint("rebalance").write.parquet(f"{path}/passes/write_id={write_id}")
+    return write_id
+
 
+def _last_write(spark: SparkSession, path: str) -> int:
+    """Number of the last write to a store, or 0."""
+    names = (p.rstrip("/").rsplit("/write_id=", 1)[1] for p in stored_paths(spark, f"{path}/passes/write_id=*"))
+    return max((int(n.split("-")[0]) for n in names), default=0)
 
+
+_PASS_COLUMNS = ["pass_ts", "n_rows", "first_observed", "last_observed", "obs_date", "write_id"]
 _PASS_SCHEMA = ("pass_id string, pass_ts timestamp, n_rows bigint, first_observed timestamp, last_observed timestamp, "
-                "write_id string, obs_date date")
+                "obs_date date, write_id string")
+
+
+def _stored_passes(spark: SparkSession, path: str) -> DataFrame:
+    """Every pass as its last write left it."""
+    rows = spark.read.schema(_PASS_SCHEMA).parquet(f"{path}/passes")
+    return rows.groupBy("pass_id").agg(F.max_by(F.struct(*_PASS_COLUMNS), "write_id").alias("last")).select("pass_id", "last.*")
 
 
 def read_snapshot_store(spark: SparkSession, path: str, start=None, end=None, with_file: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -181,8 +208,7 @@ def read_snapshot_store(spark: SparkSession, path: str, start=None, end=None, wi
     ``filter_window``.  Only the dates whose passes hold such records are read, also where a record
     was observed on another day than its pass.
     """
-    passes = spark.read.schema(_PASS_SCHEMA).parquet(f"{path}/passes")
-    # a pass that was written again without records still has its old files
+    passes = _stored_passes(spark, path)
     held, dates = passes.where("n_rows > 0"), None
     bounded = start is not None or end is not None
     if bounded:
@@ -191,23 +217,29 @@ def read_snapshot_store(spark: SparkSession, path: str, start=None, end=None, wi
         if end is not None:
             held = held.where(F.col("first_observed") <= bound_literal(end))
         dates = [r.obs_date for r in held.select("obs_date").distinct().collect()]
-    packed, loose = _packed_passes(spark, path, held)
-    parts = []
-    for folder, those in ((f"{path}/records", loose), *packed):
-        rows = _stored_rows(spark, folder, those, dates)
-        parts.append(rows.select(*RECORD_COLUMNS, *["file"] * with_file))
-    records = reduce(DataFrame.unionByName, parts)
+    records = _rows_of(spark, path, held, dates).select(*RECORD_COLUMNS, *["file"] * with_file)
     if bounded:
         records = records.where(observed_within("observed_at", start, end))
     return records, passes.select("pass_id", "pass_ts", "n_rows")
 
 
-def _stored_rows(spark: SparkSession, folder: str, passes: DataFrame, dates: list | None) -> DataFrame:
-    """Rows of some passes in a folder; with ``dates`` only those partitions are read."""
-    rows = spark.read.schema(_STORED_SCHEMA).parquet(folder).withColumn("file", F.col("_metadata.file_path"))
+def _rows_of(spark: SparkSession, path: str, passes: DataFrame, dates: list | None) -> DataFrame:
+    """Rows of some passes, packed or not, with ``obs_date`` and ``file``; with ``dates`` only those partitions are read."""
+    packed, loose = _packed_passes(spark, path, passes)
+    parts = [_stored_rows(spark, [folder], folder, those, ["obs_date", "pass_id"], dates) for folder, those in packed]
+    # only the folders of writes that still count are listed
+    writes = sorted(r.write_id for r in loose.select("write_id").distinct().collect())
+    if writes or not parts:
+        base = f"{path}/records"
+        parts.insert(0, _stored_rows(spark, [f"{base}/write_id={w}" for w in writes] or [base], base, loose, ["write_id", "pass_id"], dates))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _stored_rows(spark: SparkSession, folders: list[str], base: str, passes: DataFrame, keys: list[str], dates: list | None) -> DataFrame:
+    rows = spark.read.schema(_STORED_SCHEMA).option("basePath", base).parquet(*folders).withColumn("file", F.col("_metadata.file_path"))
     if dates is not None:
         rows = rows.where(F.col("obs_date").isin(dates))
-    return rows.join(passes.select("obs_date", "pass_id"), ["obs_date", "pass_id"], "left_semi")
+    return rows.join(broadcast_dimension(passes.select(*keys)), keys, "left_semi").select(*RECORD_COLUMNS, "obs_date", "file")
 
 
 def _packed_passes(spark: SparkSession, path: str, passes: DataFrame) -> tuple[list[tuple[str, DataFrame]], DataFrame]:
@@ -242,7 +274,7 @@ def pack_snapshots(spark: SparkSession, path: str, max_file_rows: int = 8_000_00
     that breaks off changes nothing.  Passes stay replaceable: one that is written again counts
     instead of its packed rows.  Days that gain passes are packed again as a whole.
     """
-    passes = spark.read.schema(_PASS_SCHEMA).parquet(f"{path}/passes").where("n_rows > 0")
+    passes = _stored_passes(spark, path).where("n_rows > 0")
     _, loose = _packed_passes(spark, path, passes)
     days = [r.obs_date for r in loose.select("obs_date").distinct().collect()]
     if not days:
@@ -250,8 +282,7 @@ def pack_snapshots(spark: SparkSession, path: str, max_file_rows: int = 8_000_00
     latest, number = _latest_packing(spark, path), loose.count()
     name = f"{int(latest or 0) + 1:08d}"
     touched = passes.where(F.col("obs_date").isin(days))
-    packed, own = _packed_passes(spark, path, touched)
-    rows = reduce(DataFrame.unionByName, [_stored_rows(spark, folder, those, days) for folder, those in ((f"{path}/records", own), *packed)])
+    rows = _rows_of(spark, path, touched, days)
     files = touched.groupBy("obs_date").agg(F.ceil(F.sum("n_rows") / max_file_rows).alias("files"))
     part = F.pmod(F.xxhash64("pass_id", "utility_id", "raw_id"), "files")
     folder = f"{name}-{uuid.uuid4().hex}"

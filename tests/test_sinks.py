@@ -6,6 +6,9 @@ Utility names and identifiers below are made up for the tests.
 import tempfile
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from gridlabels.plans.feeds import store_log
 from gridlabels.sources import export, snapshots
 from tests.conftest import rows
 
@@ -77,3 +80,27 @@ def test_csv_report_round_trip(spark):
     assert [(r.line_no, r["rank"], r.utility_id, r.utility_name, r.note) for r in back] == [
         (1, "1", "A1", "Line\nbreak", None), (2, "2", "B2", 'Power "North", Inc.', " spaced "),
         (3, "3", "C3", None, "x,y")]
+
+
+def test_passes_written_together_share_files_and_stay_replaceable(spark, tmp_path):
+    stamps = [f"202609{day:02d}T{hour:02d}0000Z" for day in (1, 2) for hour in range(20)]
+    records = spark.createDataFrame([(s, "U", None, i, None, None, None, "kubra", None) for i, s in enumerate(stamps)], RECORD_DDL)
+    passes = records.selectExpr("pass_id", "CAST(NULL AS timestamp) AS pass_ts")
+    snapshots.write_snapshot(records, passes, str(tmp_path), together=True)
+    assert len(list(tmp_path.rglob("records/**/*.parquet"))) == 2
+    one = records.where(f"pass_id = '{stamps[3]}'").withColumn("customers_out", F.lit(99).cast("bigint"))
+    snapshots.write_snapshot(one, passes.where(f"pass_id = '{stamps[3]}'"), str(tmp_path), together=True)
+    stored, listed = snapshots.read_snapshot_store(spark, str(tmp_path))
+    assert rows(stored, "pass_id", "customers_out") == [(s, 99 if i == 3 else i) for i, s in enumerate(stamps)]
+    assert listed.count() == 40
+
+
+def test_log_of_a_pass_is_replaced_within_its_day(spark, tmp_path):
+    def log(*units):
+        return spark.createDataFrame(units, "pass_id string, utility_id string, status string")
+
+    first, second = "20260901T100000Z", "20260901T110000Z"
+    store_log(log((first, "U", "ok"), (first, "V", "ok"), (second, "U", "ok")), "00000001-a", str(tmp_path))
+    store_log(log((first, "U", "fail")), "00000002-a", str(tmp_path))
+    assert rows(spark.read.parquet(f"{tmp_path}/log"), "pass_id", "utility_id", "status") == [(first, "U", "fail"), (second, "U", "ok")]
+    assert len(list(tmp_path.glob("log/*/*.parquet"))) == 1
