@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlabels.session import run_folder, use_utc
-from gridlabels.sources.tables import stream_source
+from gridlabels.sources.tables import batch_limit, stream_source
 
 LOG_SCHEMA = T.StructType([
     T.StructField("pass_id", T.StringType()),
@@ -37,10 +37,10 @@ def health_aggregate(log_stream: DataFrame) -> DataFrame:
 
 
 def run_pass_health(spark: SparkSession, source: str, changes: str, checkpoint: str,
-                    glob: str | None = None, max_files_per_trigger: int = 1) -> None:
+                    glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Process every collection-log file now in ``source`` and stop (resumable)."""
     use_utc(spark)
-    reader = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(LOG_SCHEMA).options(**batch_limit(max_files_per_trigger))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     health = health_aggregate(reader.parquet(source))
