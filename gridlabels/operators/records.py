@@ -11,6 +11,9 @@ from gridlabels.functions.timeparse import parse_utc
 RECORD_COLUMNS = ["pass_id", "utility_id", "observed_at", "customers_out", "latitude",
                   "longitude", "area_name", "source_platform", "raw_id"]
 
+# Records that one task compares; its memory stays the same however many there are in all.
+PART_ROWS = 200_000
+
 
 def snapshot_summary(records: DataFrame) -> DataFrame:
     """Record count and summed customers out per pass and utility."""
@@ -37,13 +40,15 @@ def validate_records(records: DataFrame) -> DataFrame:
 def duplicate_record_audit(records: DataFrame) -> DataFrame:
     """Exact repeats within a pass and records re-sent by later passes, per pass and utility.
 
-    Records are first collapsed to distinct nine-column rows with their copy
-    count (a partial aggregation, so heavily repeated rows shrink map-side);
-    the earliest pass of each eight-column content is then found among those
-    distinct rows only.
+    Records of equal content come together once, in as many parts as keep each of them
+    small.  There they are collapsed to distinct nine-column rows with their copy count, and
+    the earliest pass of each eight-column content is found among those distinct rows only.
     """
     content = [c for c in RECORD_COLUMNS if c != "pass_id"]
-    distinct = records.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    # grouping normalises coordinates, so parts that go by them would be shuffled again
+    exact = [c for c in content if c not in ("latitude", "longitude")]
+    parts = max(records.sparkSession.sparkContext.defaultParallelism, -(-records.count() // PART_ROWS))
+    distinct = records.repartition(parts, *exact).groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     first = F.min("pass_id").over(Window.partitionBy(*content))
     marked = distinct.withColumn("resent", F.col("pass_id") > first)
     return (marked.groupBy("pass_id", "utility_id").agg(
