@@ -5,21 +5,23 @@ that is ``CLOSE_AFTER`` younger has arrived, or when the stream is declared to h
 outage records are assembled and stored at that moment and not before.
 
 The stream keeps one state row for each pass that is open or was closed ahead of its time, and
-the time up to which all passes are closed.  Responses are stored by pass, so a batch reads those
-of its own passes and of the ones that fall due, whatever lies in the store besides.  Everything
+the time up to which all passes are closed.  The state says since which step a pass has responses,
+so a batch reads those of the steps in which its open passes arrived, whatever lies in the store
+besides.  Everything
 a batch writes carries the number of its step and is replaced when the batch runs again after a
 crash, so no pass closes twice.
 
-    responses/pass_id=…/step=…   landed responses
-    state/step=…                 open passes after a step
-    closed/step=…                one row for each pass that the step closed
-    late/step=…                  responses that arrived after their pass had closed
-    snapshots, log               records and outcomes of closed passes
+    responses/step=…   landed responses
+    state/step=…       open passes after a step
+    closed/step=…      one row for each pass that the step closed
+    late/step=…        responses that arrived after their pass had closed
+    snapshots, log     records and outcomes of closed passes
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,15 +32,15 @@ from gridlabels.operators.feeds import assemble as A
 from gridlabels.operators.feeds.completion import pass_progress
 from gridlabels.operators.feeds.countyfeed import build_county_index
 from gridlabels.plans.feeds import store_pass
-from gridlabels.session import checkpointed, run_folder, use_utc
+from gridlabels.session import checkpointed, run_folder, stored_paths, use_utc
 from gridlabels.sources.counties import read_counties
 from gridlabels.sources.snapshots import STAMP_FORMAT
-from gridlabels.sources.tables import file_order, load, load_in_file_order, stream_source
+from gridlabels.sources.tables import batch_limit, file_order, load, load_in_file_order, stream_source
 from gridlabels.streaming.landed_passes import PAYLOAD_SCHEMA
 
 CLOSE_AFTER = dt.timedelta(minutes=30)
 CLOSED_SCHEMA = "pass_id string, n_targets bigint, n_landed bigint, n_whole bigint, closed_by string"
-_STATE_SCHEMA = "pass_id string, closed boolean, all_closed_until timestamp"
+_STATE_SCHEMA = "pass_id string, closed boolean, all_closed_until timestamp, since int"
 _STORED_SCHEMA = T.StructType([*PAYLOAD_SCHEMA.fields, T.StructField("source_order", T.StructType(
     [T.StructField("file", T.StringType()), T.StructField("row", T.LongType())]))])
 _BEGINNING = dt.datetime(1970, 1, 1)
@@ -78,60 +80,72 @@ class PassCloser:
         before = self._last_step(before=step)
         state = self.spark.read.schema(_STATE_SCHEMA).parquet(f"{self.out}/state/step={before}").collect() if before >= 0 else []
         closed_until = max((r.all_closed_until for r in state), default=_BEGINNING)
-        open_passes = {r.pass_id for r in state if r.pass_id and not r.closed}
+        # open passes, with the step that brought their first responses
+        open_passes = {r.pass_id: r.since for r in state if r.pass_id and not r.closed}
         early = {r.pass_id for r in state if r.pass_id and r.closed}
         arrived = set()
         if batch is not None:
             batch = batch.persist()
             arrived = {r.pass_id for r in batch.select("pass_id").distinct().collect()}
             # only a pass that isn't open and whose time was up can have closed in an earlier step
-            asked = [p for p in arrived - open_passes - early if _stamp(p) <= closed_until]
-            known = self.closed().where(F.col("pass_id").isin(asked) & (F.col("step") < step)).select("pass_id").collect() if asked else []
+            asked = [p for p in arrived - open_passes.keys() - early if _stamp(p) <= closed_until]
+            known = self._of(self.closed().where(F.col("step") < step), asked).select("pass_id").collect() if asked else []
             gone = early | {r.pass_id for r in known}
-            self._write(batch.where(F.col("pass_id").isin(list(gone))).select("pass_id", "utility_id", "kind", "quadkey", "page_offset", "http_status"), "late", step)
-            (batch.where(~F.col("pass_id").isin(list(gone))).withColumn("step", F.lit(step)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("pass_id", "step").parquet(f"{self.out}/responses"))
+            self._write(self._of(batch, gone).select("pass_id", "utility_id", "kind", "quadkey", "page_offset", "http_status"), "late", step)
+            self._write(self._of(batch, gone, "left_anti"), "responses", step)
             batch.unpersist()
             arrived -= gone
-            open_passes |= arrived
+            open_passes = dict.fromkeys(arrived, step) | open_passes
             until = max([closed_until, *(_stamp(p) - self.close_after for p in arrived)])
         else:
             until = dt.datetime.max
         stamp = F.coalesce(F.try_to_timestamp("pass_id", F.lit(STAMP_FORMAT)), F.lit(_BEGINNING))
         silent = self.targets.where((stamp > closed_until) & (stamp <= until)) if closed_until > _BEGINNING else self.targets.where(stamp <= until)
-        silent_ids = {r.pass_id for r in silent.select("pass_id").distinct().collect()} - open_passes - early
+        silent_ids = {r.pass_id for r in silent.select("pass_id").distinct().collect()} - open_passes.keys() - early
         due = {p for p in open_passes if _stamp(p) <= until} | silent_ids
         closing = self._close(arrived | due, open_passes, due, step)
         if batch is None:  # passes that come after all, when the stream goes on, have their own time
             until = max([closed_until, *map(_stamp, due)])
-        left = [(p, False) for p in open_passes - closing] + [(p, True) for p in (closing | early) if _stamp(p) > until]
-        rows = [(p, closed, until) for p, closed in left or [(None, None)]]
+        left = [(p, False, since) for p, since in open_passes.items() if p not in closing]
+        left += [(p, True, None) for p in (closing | early) if _stamp(p) > until]
+        rows = [(p, closed, until, since) for p, closed, since in left or [(None, None, None)]]
         self._write(self.spark.createDataFrame(rows, _STATE_SCHEMA).coalesce(1), "state", step)
 
-    def _close(self, asked: set[str], landed: set[str], due: set[str], step: int) -> set[str]:
+    def _close(self, asked: set[str], landed: dict[str, int], due: set[str], step: int) -> set[str]:
         """Close those of the asked passes that are due or complete, and store their records."""
         if not asked:
             return set()
-        responses = self._responses(asked & landed)
-        progress = pass_progress(responses, self.targets.where(F.col("pass_id").isin(list(asked))), self.registry)
+        progress = pass_progress(self._responses(asked, landed, step), self._of(self.targets, asked), self.registry)
+        due_passes = self._frame(due).withColumn("due", F.lit(True))
         complete = (F.col("n_targets") > 0) & (F.col("n_whole") == F.col("n_targets"))
-        found = checkpointed(progress.withColumn("closed_by", F.when(complete, "complete").when(F.col("pass_id").isin(list(due)), "timeout"))
-                             .where("closed_by IS NOT NULL"))
+        found = checkpointed(progress.join(F.broadcast(due_passes), "pass_id", "left")
+                             .withColumn("closed_by", F.when(complete, "complete").when(F.col("due"), "timeout"))
+                             .where("closed_by IS NOT NULL").drop("due"))
         closing = {r.pass_id for r in found.select("pass_id").collect()}
         if closing:
-            records, log = A.assemble(self._responses(closing & landed), self.registry, self.county_index)
-            targets = self.targets.where(F.col("pass_id").isin(list(closing)))
-            store_pass(records, log.unionByName(A.silent_units(targets, self._responses(closing & landed), self.registry)), self.out)
+            responses = self._responses(closing, landed, step)
+            records, log = A.assemble(responses, self.registry, self.county_index)
+            silent = A.silent_units(self._of(self.targets, closing), responses, self.registry)
+            store_pass(records, log.unionByName(silent), self.out)
         # the step counts as done for a pass only with this row, after its records are stored
         self._write(found, "closed", step)
         return closing
 
-    def _responses(self, passes: set[str]) -> DataFrame:
-        """Stored responses of some passes; no other folder is listed or read."""
-        if not passes:
+    def _responses(self, passes: set[str], landed: dict[str, int], step: int) -> DataFrame:
+        """Stored responses of some passes; steps before the first of them are not read."""
+        some = passes & landed.keys()
+        if not some:
             return self.spark.createDataFrame([], _STORED_SCHEMA)
-        folders = [f"{self.out}/responses/pass_id={p}" for p in sorted(passes)]
-        return self.spark.read.schema(_STORED_SCHEMA).option("basePath", f"{self.out}/responses").parquet(*folders)
+        first = min(landed[p] for p in some)
+        steps = [s for s in self._steps("responses") if first <= s <= step]
+        return self._of(self.spark.read.schema(_STORED_SCHEMA).parquet(*[f"{self.out}/responses/step={s}" for s in steps]), some)
+
+    def _frame(self, passes: Collection[str]) -> DataFrame:
+        return self.spark.createDataFrame([(p,) for p in passes], "pass_id string")
+
+    def _of(self, rows: DataFrame, passes: Collection[str], how: str = "left_semi") -> DataFrame:
+        """The rows of some passes, or with ``left_anti`` all others."""
+        return rows.join(F.broadcast(self._frame(passes)), "pass_id", how)
 
     def _write(self, rows: DataFrame, table: str, step: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.out}/{table}/step={step}")
@@ -143,12 +157,12 @@ class PassCloser:
 
     def _last_step(self, before: int | None) -> int:
         """The last step whose state is stored, or -1."""
-        if not self._exists(f"{self.out}/state"):
-            return -1
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.out}/state")
-        names = [s.getPath() for s in path.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(path)]
-        steps = [int(p.getName().removeprefix("step=")) for p in names if p.getName().startswith("step=") and self._exists(f"{p}/_SUCCESS")]
-        return max((s for s in steps if before is None or s < before), default=-1)
+        return max((s for s in self._steps("state") if before is None or s < before), default=-1)
+
+    def _steps(self, table: str) -> list[int]:
+        """Steps that have written a table to its end."""
+        found = stored_paths(self.spark, f"{self.out}/{table}/step=*/_SUCCESS")
+        return [int(p.split("/step=")[-1].removesuffix("/_SUCCESS")) for p in found]
 
     def _exists(self, name: str) -> bool:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
@@ -164,14 +178,14 @@ def _stamp(pass_id: str) -> dt.datetime:
 
 
 def start_pass_completion(closer: PassCloser, source: str, checkpoint: str, every: str | None = None, glob: str | None = None,
-                          max_files_per_trigger: int = 10) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start closing the passes of the response files in ``source``.
 
     With ``every`` (such as ``"15 minutes"``) the query looks for new files at that interval until it
     is stopped.  Without it the query ends when it has taken all files; ``closer.end()`` then
     closes what is open.  Started again with the same checkpoint, it takes only new files.
     """
-    reader = closer.spark.readStream.schema(PAYLOAD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = closer.spark.readStream.schema(PAYLOAD_SCHEMA).options(**batch_limit(max_files_per_trigger))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     writer = reader.parquet(source).withColumn("source_order", file_order()).writeStream.foreachBatch(closer.take).option("checkpointLocation", checkpoint)
