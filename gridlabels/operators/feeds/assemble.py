@@ -77,9 +77,10 @@ def assemble(payloads: DataFrame, registry: DataFrame, county_index: DataFrame,
               .when((kind == "arcgis") & (F.col("_pages") == 0), "no_pages")
               .when((kind == "countyjson") & (F.col("_feeds") == 0), "no_feed")
               .otherwise(F.col("_err")))
-    units = units.withColumn("reason", reason)
+    # the records and the log both need the units; few of them fail, so the records stay where they are
+    units = checkpointed(units.withColumn("reason", reason))
     failed = units.where(F.col("reason").isNotNull()).select(*UNIT)
-    good = records.join(failed, UNIT, "left_anti")
+    good = records.join(broadcast_dimension(failed), UNIT, "left_anti")
     counts = good.groupBy(*UNIT).agg(F.count(F.lit(1)).alias("_n"))
     pass_ts = F.try_to_timestamp(F.col("pass_id"), F.lit(STAMP_FORMAT))
     log = (units.join(counts, UNIT, "left").select(

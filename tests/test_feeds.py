@@ -169,3 +169,17 @@ def test_failed_unit_contributes_nothing(spark):
     assert [(r.utility_id, r.customers_out) for r in records.collect()] == [("KV", 6)]
     assert sorted((r.utility_id, r.status, r.n_records, r.reason) for r in log.collect()) == \
         [("CU", "skip", 0, "unknown_platform"), ("KU", "fail", 0, "bad_item"), ("KV", "ok", 1, None)]
+
+
+def test_records_stay_in_place_when_failed_units_are_removed(spark):
+    reg = kubra_registry(spark)
+    p = payloads(spark, [("p1", "KU", "metadata", None, None, 200, {"directory": "d"}), ("p1", "KU", "tile", "0", None, 200, TILE)])
+    county_index = spark.createDataFrame([], "state_fp string, name_key string, fips string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records, _ = A.assemble(p, reg, county_index)
+        joins = [line for line in records._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftAnti" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
