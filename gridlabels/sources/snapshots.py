@@ -17,9 +17,12 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby
+from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -166,12 +169,16 @@ def write_snapshot(records: DataFrame, passes: DataFrame, path: str, together: b
         if dict(records.dtypes).get("observed_at") == "string" else F.col("observed_at"),
         "customers_out", "latitude", "longitude", "area_name", "source_platform", "raw_id")
     write_id = f"{_last_write(records.sparkSession, path) + 1:08d}-{uuid.uuid4().hex}"
-    # rows of a file come together, so that there are few; large ones are split again.  No reader
-    # looks into the folder before its passes are listed, so tasks may put their files there themselves
-    (typed.withColumn("obs_date", pass_date()).withColumn("own_pass", F.lit(None).cast("string") if together else F.col("pass_id"))
-     .hint("rebalance", "obs_date" if together else "pass_id")
-     .write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-     .partitionBy("obs_date", "own_pass").parquet(f"{path}/records/write_id={write_id}"))
+    folder, dated = f"{path}/records/write_id={write_id}", typed.withColumn("obs_date", pass_date())
+    uri = None if together else _arrow_folder(records.sparkSession, folder)
+    # no reader looks into the folder before its passes are listed, so tasks may put their files there themselves
+    if uri:
+        dated.repartition("pass_id").sortWithinPartitions("pass_id").mapInArrow(partial(_write_passes, uri), "n_rows bigint").count()
+    else:
+        # rows of a file come together, so that there are few; large ones are split again
+        (dated.withColumn("own_pass", F.lit(None).cast("string") if together else F.col("pass_id"))
+         .hint("rebalance", "obs_date" if together else "pass_id")
+         .write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy("obs_date", "own_pass").parquet(folder))
     counts = typed.groupBy("pass_id").agg(F.count(F.lit(1)).alias("n_rows"), F.min("observed_at").alias("first_observed"),
                                           F.max("observed_at").alias("last_observed"))
     known = passes.groupBy("pass_id").agg(F.max("pass_ts").alias("pass_ts"))
@@ -182,6 +189,48 @@ def write_snapshot(records: DataFrame, passes: DataFrame, path: str, together: b
     return write_id
 
 
+def _arrow_folder(spark: SparkSession, folder: str) -> str | None:
+    """Make a folder and give its full address, or None for a store that Arrow can't write to."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = re.sub(r"^file:/+", "file:///", path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString())
+    try:
+        store, place = pa.fs.FileSystem.from_uri(uri)
+        store.create_dir(place)
+    except (pa.ArrowException, OSError):
+        return None
+    return uri
+
+
+def _write_passes(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each pass, whose rows follow one another, to a file of its own; gives their row counts.
+
+    Spark's writer takes many times longer for a small file.  A file gets its name, which depends
+    on the pass alone, once it is whole, so a task that runs again replaces its files.
+    """
+    store, base = pa.fs.FileSystem.from_uri(uri)
+    runs = (run for batch in batches for run in _runs_of_passes(batch))
+    for (day, pass_id), parts in groupby(runs, key=lambda run: run[0]):
+        folder = f"{base}/obs_date={day}/own_pass={quote(pass_id, safe='') if pass_id else '__HIVE_DEFAULT_PARTITION__'}"
+        store.create_dir(folder)
+        unfinished, n_rows, writer = f"{folder}/_{uuid.uuid4().hex}", 0, None
+        with store.open_output_stream(unfinished) as file:
+            for _, part in parts:
+                writer = writer or pq.ParquetWriter(file, part.schema)
+                writer.write_batch(part)
+                n_rows += part.num_rows
+            writer.close()
+        store.move(unfinished, f"{folder}/{'unnamed' if pass_id is None else 'pass'}.parquet")
+        yield pa.RecordBatch.from_pydict({"n_rows": [n_rows]})
+
+
+def _runs_of_passes(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The stretches of a batch that belong to one pass, each with its date and pass."""
+    start, runs = 0, pc.run_end_encode(batch.column("pass_id"))
+    for end, pass_id in zip(runs.run_ends.to_pylist(), runs.values.to_pylist(), strict=True):
+        yield (batch.column("obs_date")[start].as_py(), pass_id), batch.slice(start, end - start).select(RECORD_COLUMNS)
+        start = end
+
+
 def _last_write(spark: SparkSession, path: str) -> int:
     """Number of the last write to a store, or 0."""
     names = (p.rstrip("/").rsplit("/write_id=", 1)[1] for p in stored_paths(spark, f"{path}/passes/write_id=*"))

@@ -70,6 +70,22 @@ def test_packed_store_reads_the_same(spark, tmp_path):
     assert "obs_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_each_pass_gets_one_file_also_when_its_task_runs_again(spark, tmp_path):
+    made = [(s, "U", "2026-09-01T10:00:00+00:00", i, None, None, None, "kubra", str(i)) for s in ("20260901T100000Z", "odd/pass=1", "") for i in range(5)]
+    records = spark.createDataFrame(made, RECORD_DDL)
+    passes = spark.createDataFrame([], "pass_id string, pass_ts timestamp")
+    write_id = snapshots.write_snapshot(records, passes, str(tmp_path))
+    stored = rows(snapshots.read_snapshot_store(spark, str(tmp_path))[0])
+    assert len(stored) == 15
+    batches = records.select(*snapshots.RECORD_COLUMNS[:2], F.to_timestamp("observed_at").alias("observed_at"), *snapshots.RECORD_COLUMNS[3:], snapshots.pass_date().alias("obs_date"))
+    # rows of a pass come in more than one batch
+    parts = batches.orderBy("pass_id").toArrow().to_batches(max_chunksize=4)
+    written = list(snapshots._write_passes(f"file://{tmp_path}/records/write_id={write_id}", iter(parts)))
+    assert [b.to_pydict() for b in written] == [{"n_rows": [5]}] * 3
+    assert rows(snapshots.read_snapshot_store(spark, str(tmp_path))[0]) == stored
+    assert len(list((tmp_path / "records").rglob("*.parquet"))) == 3
+
+
 def test_csv_report_round_trip(spark):
     out = tempfile.mkdtemp(prefix="gridlabels-csv-") + "/report"
     lines = [(2, "B2", 'Power "North", Inc.', " spaced "), (1, "A1", "Line\nbreak", None),
